@@ -52,12 +52,34 @@ def check_unique_ids(meta: DataFrame, meta_key: str, matrix: DataFrame, matrix_k
     One job over the id columns only: both id lists tagged by side, one
     partial+final aggregate, and at most one offending id to the driver.
     """
+    dup = _id_checks(meta, meta_key, matrix, matrix_key).limit(1).collect()
+    if dup:
+        raise ValueError(f"{dup[0]['side']} id {dup[0]['id']!r} occurs {dup[0]['count']} times")
+
+
+def _id_checks(meta: DataFrame, meta_key: str, matrix: DataFrame, matrix_key: str) -> DataFrame:
     ids = meta.select(F.lit("metadata").alias("side"), F.col(meta_key).alias("id")).unionByName(
         matrix.select(F.lit("matrix").alias("side"), F.col(matrix_key).alias("id"))
     )
-    dup = ids.groupBy("side", "id").count().filter(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ValueError(f"{dup[0]['side']} id {dup[0]['id']!r} occurs {dup[0]['count']} times")
+    return ids.groupBy("side", "id").count().filter(F.col("count") > 1)
+
+
+def validate_assembly(
+    meta: DataFrame, kept: DataFrame, key: str, matrix: DataFrame, pert_type: str
+) -> None:
+    """Fail if ``pert_type`` does not occur in ``meta`` or an id repeats; one job.
+
+    The type check is one more tagged row in the same union: the first
+    metadata row of the type, if any (a pushed-down filter and a limit).
+    """
+    typed = meta.filter(F.col("pert_type") == F.lit(pert_type)).limit(1)
+    marker = typed.select(F.lit("type").alias("side"), F.lit(None).cast("string").alias("id"), F.lit(0).cast("long").alias("count"))
+    found = _id_checks(kept, key, matrix, "sample_id").limit(1).unionByName(marker).collect()
+    if not any(r["side"] == "type" for r in found):
+        raise ValueError(f"perturbation type {pert_type!r} does not occur")
+    for r in found:
+        if r["side"] != "type":
+            raise ValueError(f"{r['side']} id {r['id']!r} occurs {r['count']} times")
 
 
 def select_metadata(
@@ -83,6 +105,7 @@ def build_signatures(
     landmarks: bool = True,
     cell_line: str | None = None,
     validate: bool = True,
+    positions: list[int] | None = None,
 ) -> DataFrame:
     """Signature rows: kept metadata joined to its profile.
 
@@ -90,18 +113,19 @@ def build_signatures(
     first; level 5 reads signature metadata (id ``sig_id``) and returns
     ``sig_id`` last. Ids missing on either side are dropped. With
     ``landmarks`` the profile holds the landmark positions in ascending
-    ``gene_idx``; otherwise the whole profile. With ``validate`` the type
-    must occur and ids must not repeat on either side.
+    ``gene_idx`` (``positions`` if given, else read from ``genes``);
+    otherwise the whole profile. With ``validate`` the type must occur and
+    ids must not repeat on either side (checked together in one job).
     """
     key = {3: "inst_id", 5: "sig_id"}[level]
-    kept = select_metadata(meta, level, pert_type, cell_line, validate).select(key, *SIGNATURE_META)
+    kept = select_metadata(meta, level, pert_type, cell_line, validate=False).select(key, *SIGNATURE_META)
     if level == 5:
         kept = kept.withColumn("pert_dose", F.col("pert_dose").cast("double"))
     if validate:
-        check_unique_ids(kept, key, matrix)
+        validate_assembly(meta, kept, key, matrix, pert_type)
     mat = matrix.select("sample_id", "profile")
     if landmarks:
-        mat = slice_profiles(mat, landmark_positions(genes))
+        mat = slice_profiles(mat, landmark_positions(genes) if positions is None else positions)
     joined = kept.join(mat, kept[key] == mat["sample_id"], "inner")
     if level == 3:
         return joined.select(F.col(key).alias("sample_id"), *SIGNATURE_META, "profile")

@@ -84,7 +84,14 @@ def _level3(spark: SparkSession, data_dir: str, pert_type: str, landmarks: bool)
     )
 
 
-def _level5(spark: SparkSession, data_dir: str, pert_type: str, landmarks: bool, cell_line: str | None) -> DataFrame:
+def _level5(
+    spark: SparkSession,
+    data_dir: str,
+    pert_type: str,
+    landmarks: bool,
+    cell_line: str | None,
+    positions: list[int] | None = None,
+) -> DataFrame:
     return assemble.build_signatures(
         data.signature_info(spark, data_dir),
         data.gene_info(spark, data_dir),
@@ -93,6 +100,7 @@ def _level5(spark: SparkSession, data_dir: str, pert_type: str, landmarks: bool,
         pert_type=pert_type,
         landmarks=landmarks,
         cell_line=cell_line,
+        positions=positions,
     )
 
 
@@ -223,9 +231,9 @@ FROM expression_l5 e JOIN gene_info g ON g.is_lm = '1' AND g.gene_idx < len(e.pr
 def export_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default level-5 signatures as a wide table: one column per landmark position, then
     ``cell_lines``, ``compounds``, ``doses``, ``times``."""
-    genes = data.gene_info(spark, data_dir)
-    n = len(assemble.landmark_positions(genes))
-    return export.to_wide(_level5(spark, data_dir, filters.COMPOUND_TYPE, True, None), n)
+    positions = assemble.landmark_positions(data.gene_info(spark, data_dir))
+    sigs = _level5(spark, data_dir, filters.COMPOUND_TYPE, True, None, positions)
+    return export.to_wide(sigs, len(positions))
 
 
 def _annotated(spark: SparkSession, data_dir: str) -> DataFrame:

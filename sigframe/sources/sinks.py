@@ -31,7 +31,15 @@ SIGNATURE_TABLE = T.StructType(
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "errorifexists") -> None:
-    """Write ``df`` as Parquet at ``path``, optionally partitioned by one column."""
+    """Write ``df`` as Parquet at ``path``, optionally partitioned by one column.
+
+    A partitioned write first rebalances rows by the partition column: AQE
+    then merges small shuffle partitions and splits a skewed one (a cell
+    line may hold a tenth of all rows), so each partition folder gets a few
+    well-sized files instead of one file per writing task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
