@@ -61,7 +61,9 @@ def in_list(column: str | Column, dtype: T.DataType, values: Iterable) -> Column
             lits = [float(v) for v in keep] if isinstance(dtype, (T.FloatType, T.DoubleType)) else keep
         else:
             lits = keep
-        pred = F.coalesce(col.isin(lits), F.lit(False))
+        # "not null and in list" is never null and, unlike coalesce(...), is
+        # pushed into the Parquet scan as IsNotNull + In.
+        pred = col.isNotNull() & col.isin(lits)
     if has_null:
         pred = pred | col.isNull()
     return pred
@@ -78,7 +80,7 @@ def key_match(column: str | Column, keys: Iterable) -> Column:
     plain = [k for k in keys if k is not None and not (isinstance(k, float) and math.isnan(k))]
     pred = F.lit(False)
     if plain:
-        pred = F.coalesce(col.isin(plain), F.lit(False))
+        pred = col.isNotNull() & col.isin(plain)
     if any(k is None for k in keys):
         pred = pred | col.isNull()
     if any(isinstance(k, float) and math.isnan(k) for k in keys):
