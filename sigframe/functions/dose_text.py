@@ -52,17 +52,21 @@ def number_value(token: Column) -> Column:
     return F.when(token.rlike(NUMBER_PATTERN), F.coalesce(special, clean.try_cast("double")))
 
 
-def parse_value_unit(text: str | Column) -> Column:
-    """Struct ``(value DOUBLE, unit STRING, ok BOOLEAN)`` for a dose/time text."""
+def parse_value_unit(text: str | Column, sentinel: str | None = SENTINEL) -> Column:
+    """Struct ``(value DOUBLE, unit STRING, ok BOOLEAN)`` for a dose/time text.
+
+    ``sentinel=None`` drops the special case: the text ``'-666'`` is then
+    one token and fails like any other text without a unit.
+    """
     col = F.col(text) if isinstance(text, str) else text
     toks = tokens(col)
     first = F.get(toks, 0)
     second = F.get(toks, 1)
     value = number_value(first)
-    is_sentinel = col == F.lit(SENTINEL)
+    is_sentinel = (col == F.lit(sentinel)) if sentinel is not None else F.lit(False)
     ok = F.when(col.isNull(), False).when(is_sentinel, True).otherwise((F.size(toks) >= 2) & value.isNotNull())
     return F.struct(
         F.when(is_sentinel, F.lit(SENTINEL_NUM)).when(ok, value).alias("value"),
-        F.when(is_sentinel, F.lit(SENTINEL)).when(ok, second).alias("unit"),
+        F.when(is_sentinel, F.lit(sentinel)).when(ok, second).alias("unit"),
         F.coalesce(ok, F.lit(False)).alias("ok"),
     )

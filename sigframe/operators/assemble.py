@@ -145,6 +145,26 @@ def orphan_matrix_samples(matrix: DataFrame, meta: DataFrame, key: str = "inst_i
     )
 
 
+def replicate_coverage(sigs: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Per signature: replicates listed in ``distil_id`` and how many have a profile.
+
+    ``distil_id`` joins the sample ids of a signature's replicates with
+    ``'|'``. The replicate ids are exploded (a few per signature) and
+    left-joined to the distinct matrix ids, then counted per signature; only
+    id columns are shuffled. A signature without ``distil_id`` counts 0.
+    """
+    reps = sigs.select("sig_id", F.explode_outer(F.split(F.col("distil_id"), r"\|", -1)).alias("_rep"))
+    ids = matrix.select(F.col("sample_id").alias("_rep")).distinct().withColumn("_has", F.lit(True))
+    return (
+        reps.join(ids, "_rep", "left")
+        .groupBy("sig_id")
+        .agg(
+            F.count("_rep").cast("long").alias("n_replicates"),
+            F.count_if(F.coalesce(F.col("_has"), F.lit(False))).cast("long").alias("n_with_profile"),
+        )
+    )
+
+
 def select_profiles(matrix: DataFrame, meta: DataFrame, level: int = 3, pert_type: str = COMPOUND_TYPE) -> DataFrame:
     """Matrix rows of the samples kept by the level's type and unit rules, profiles unchanged."""
     key = {3: "inst_id", 5: "sig_id"}[level]

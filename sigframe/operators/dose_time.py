@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigframe.functions.dose_text import parse_value_unit
+from sigframe.schema import SENTINEL
 
 PARSED = ("pert_dose", "pert_dose_unit", "pert_time", "pert_time_unit")
 
@@ -25,14 +26,17 @@ class DoseTimeSplit(NamedTuple):
     quarantine: DataFrame
 
 
-def parse_dose_time(df: DataFrame, dose_col: str = "pert_idose", time_col: str = "pert_itime") -> DataFrame:
+def parse_dose_time(
+    df: DataFrame, dose_col: str = "pert_idose", time_col: str = "pert_itime", sentinel: str | None = SENTINEL
+) -> DataFrame:
     """Input columns plus the four parsed columns, ``parse_ok`` and ``failed_column``.
 
     ``failed_column`` is ``'pert_idose'``, ``'pert_itime'`` or both joined by
-    ``'|'``; null when the row parses.
+    ``'|'``; null when the row parses. ``sentinel=None`` parses without the
+    ``'-666'`` special case.
     """
-    dose = parse_value_unit(dose_col)
-    time = parse_value_unit(time_col)
+    dose = parse_value_unit(dose_col, sentinel)
+    time = parse_value_unit(time_col, sentinel)
     parsed = df.select(*df.columns, dose.alias("_d"), time.alias("_t"))
     failed = F.concat_ws(
         "|",
@@ -51,13 +55,15 @@ def parse_dose_time(df: DataFrame, dose_col: str = "pert_idose", time_col: str =
     )
 
 
-def split_dose_time(df: DataFrame, dose_col: str = "pert_idose", time_col: str = "pert_itime") -> DoseTimeSplit:
+def split_dose_time(
+    df: DataFrame, dose_col: str = "pert_idose", time_col: str = "pert_itime", sentinel: str | None = SENTINEL
+) -> DoseTimeSplit:
     """``(rows, quarantine)``: parsed rows with the four new columns, and failing rows.
 
     Repeated input lines stay repeated. Quarantine rows carry the input
     columns and ``failed_column``.
     """
-    parsed = parse_dose_time(df, dose_col, time_col)
+    parsed = parse_dose_time(df, dose_col, time_col, sentinel)
     rows = parsed.filter(F.col("parse_ok")).select(*df.columns, *PARSED)
     quarantine = parsed.filter(~F.col("parse_ok")).select(*df.columns, "failed_column")
     return DoseTimeSplit(rows, quarantine)

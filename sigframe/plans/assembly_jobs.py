@@ -171,6 +171,19 @@ FROM ({_LEVEL5_META}) m JOIN expression_l5 e ON e.sample_id = m.sig_id, (SELECT
 """
 
 
+def signature_replicate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per level-5 signature: listed replicates and how many have a level-3 profile."""
+    return assemble.replicate_coverage(data.signature_info(spark, data_dir), data.matrix_level3(spark, data_dir))
+
+
+SIGNATURE_REPLICATE_COVERAGE_SQL = """
+WITH reps AS (SELECT sig_id, unnest(string_split(distil_id, '|')) AS rep FROM sig_info),
+     ids AS (SELECT DISTINCT sample_id FROM expression_l3)
+SELECT sig_id, count(rep) AS n_replicates, count(ids.sample_id) AS n_with_profile
+FROM reps LEFT JOIN ids ON ids.sample_id = reps.rep GROUP BY sig_id
+"""
+
+
 def level3_signature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct cells, compounds, doses, times of the default level-3 assembly."""
     return stats.signature_stats(_level3(spark, data_dir, filters.COMPOUND_TYPE, True))

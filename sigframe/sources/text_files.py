@@ -76,6 +76,11 @@ def read_pert_info_tsv(spark: SparkSession, path: str) -> DataFrame:
     return with_file_order(read_tsv(spark, path, _without(S.PERT_INFO, "line_no")))
 
 
+def read_signature_info_text_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """Older signature release: every column as text, lines kept as they are."""
+    return read_tsv(spark, path, S.SIGNATURE_INFO_TEXT)
+
+
 def read_gene_info_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Gene file: every column as text, as stored (``is_lm`` stays ``'1'``)."""
     text = T.StructType([T.StructField(n, T.StringType(), True) for n in ("gene_id", "gene_symbol", "gene_title", "is_lm")])

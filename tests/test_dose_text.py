@@ -116,3 +116,13 @@ def test_release_table_matches_reference(spark, data_root, folder):
     )
     in_range = assembly_jobs.text_release_dose_range(spark, data_dir).collect()
     assert len(in_range) == sum(1 for e in expected if 0 < e[3][0] < 5)
+
+
+def test_parse_without_sentinel_rule(spark):
+    rows = [("a", "p", "n", "t", "c", "-666", "24 h"), ("b", "p", "n", "t", "c", "10 um", "-666")]
+    df = spark.createDataFrame(rows, S.SIGNATURE_INFO_TEXT)
+    plain = {r.sig_id: r for r in dose_time.parse_dose_time(df, sentinel=None).collect()}
+    assert not plain["a"].parse_ok and plain["a"].failed_column == "pert_idose"
+    assert not plain["b"].parse_ok and plain["b"].failed_column == "pert_itime"
+    default = {r.sig_id: r for r in dose_time.parse_dose_time(df).collect()}
+    assert default["a"].parse_ok and default["a"].pert_dose == -666.0 and default["a"].pert_dose_unit == "-666"
