@@ -72,26 +72,36 @@ def to_wide(sigs: DataFrame, n_genes: int) -> DataFrame:
     return source.mapInArrow(_widen(n_genes, schema), schema)
 
 
+# Values per dense block built by the Arrow batch function (32 MB of floats),
+# so memory per task stays bounded whatever the Arrow batch size.
+MAX_BLOCK_VALUES = 8_000_000
+
+
 def _widen(n_genes: int, schema: T.StructType):
-    """Arrow batch function: list column 0 to ``n_genes`` float columns, vectorised per batch."""
+    """Arrow batch function: list column 0 to ``n_genes`` float columns, vectorised per block of rows."""
+    rows_per_block = max(1, MAX_BLOCK_VALUES // max(n_genes, 1))
+
+    def block(batch: pa.RecordBatch) -> pa.RecordBatch:
+        profiles = batch.column(0)
+        rows = len(batch)
+        lengths = pc.fill_null(pc.list_value_length(profiles), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        flat = profiles.flatten()
+        values = pc.fill_null(flat, np.nan).to_numpy(zero_copy_only=False).astype(np.float32)
+        valid = flat.is_valid().to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(rows), lengths)
+        pos = np.arange(len(values)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        keep = pos < n_genes
+        dense = np.zeros((rows, n_genes), dtype=np.float32)
+        missing = np.ones((rows, n_genes), dtype=bool)
+        dense[row[keep], pos[keep]] = values[keep]
+        missing[row[keep], pos[keep]] = ~valid[keep]
+        cols = [pa.array(dense[:, i], mask=missing[:, i], type=pa.float32()) for i in range(n_genes)]
+        cols += [batch.column(i) for i in range(1, batch.num_columns)]
+        return pa.RecordBatch.from_arrays(cols, names=schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            profiles = batch.column(0)
-            rows = len(batch)
-            lengths = pc.fill_null(pc.list_value_length(profiles), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-            flat = profiles.flatten()
-            values = pc.fill_null(flat, np.nan).to_numpy(zero_copy_only=False).astype(np.float32)
-            valid = flat.is_valid().to_numpy(zero_copy_only=False)
-            row = np.repeat(np.arange(rows), lengths)
-            pos = np.arange(len(values)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            keep = pos < n_genes
-            dense = np.zeros((rows, n_genes), dtype=np.float32)
-            missing = np.ones((rows, n_genes), dtype=bool)
-            dense[row[keep], pos[keep]] = values[keep]
-            missing[row[keep], pos[keep]] = ~valid[keep]
-            cols = [pa.array(dense[:, i], mask=missing[:, i], type=pa.float32()) for i in range(n_genes)]
-            cols += [batch.column(i) for i in range(1, batch.num_columns)]
-            yield pa.RecordBatch.from_arrays(cols, names=schema.names)
+            for start in range(0, len(batch), rows_per_block):
+                yield block(batch.slice(start, rows_per_block))
 
     return run

@@ -224,6 +224,7 @@ def test_long_and_wide_round_trip(spark, monkeypatch):
     assert [wide["c1"][str(i)] for i in (0, 1, 3)] == [0.5, 1.5, 3.5]
     assert math.isnan(wide["c1"]["2"]) and wide["c2"]["2"] is None
     monkeypatch.setattr(export, "MAX_SELECT_COLUMNS", 2)
+    monkeypatch.setattr(export, "MAX_BLOCK_VALUES", 6)
     arrow = {r["cell_lines"]: r for r in export.to_wide(sigs, 6).collect()}
     for cell in ("c1", "c2"):
         for i in range(6):
