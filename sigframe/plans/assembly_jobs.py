@@ -154,11 +154,14 @@ FROM ({_LEVEL5_META}) m JOIN expression_l5 e ON e.sample_id = m.sig_id, (SELECT
 
 
 def write_signature_dataset(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write default level-5 signatures partitioned by cell line (twice: a re-run replaces) and read them back."""
+    """Write default level-5 signatures partitioned by cell line and read them back.
+
+    The write replaces whatever ``out_path`` held, so re-running the job
+    with the same ``out_path`` leaves one copy of each signature.
+    """
     sigs = _level5(spark, data_dir, filters.COMPOUND_TYPE, True, None).select(*SIGNATURE_TABLE_ORDER)
     out_path = out_path or run_folder(spark, "signature-dataset")
-    write_signatures(sigs, out_path)
-    write_signatures(sigs, out_path)
+    write_signatures(sigs, out_path, mode="overwrite")
     return read_signatures(spark, out_path)
 
 

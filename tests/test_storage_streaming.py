@@ -158,3 +158,14 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
     batch = spark.createDataFrame(rows, S.SIGNATURE_INFO)
     assert streams.signature_stats_from_counts(spark, stats_out).collect() == stats.signature_stats(batch).collect()
     assert filters.filter_values(batch, "cell", ["MCF7"]).count() == len(got)
+
+
+def test_signature_dataset_rerun_replaces(spark, data_root, scratch):
+    from sigframe.plans import assembly_jobs
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    out = os.path.join(scratch, "dataset")
+    first = assembly_jobs.write_signature_dataset(spark, data_dir, out_path=out).count()
+    again = assembly_jobs.write_signature_dataset(spark, data_dir, out_path=out)
+    assert again.count() == first
+    assert again.select("sig_id").distinct().count() == first
