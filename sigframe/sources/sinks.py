@@ -46,8 +46,8 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode:
     writer.parquet(path)
 
 
-def write_signatures(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write signature rows partitioned by ``cell_id``; by default replaces what ``path`` held."""
+def write_signatures(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write signature rows partitioned by ``cell_id``; ``mode='overwrite'`` replaces what ``path`` held."""
     write_table(df, path, partition_by="cell_id", mode=mode)
 
 
@@ -94,17 +94,19 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def upsert_signatures(spark: SparkSession, path: str, batch: DataFrame, staging: str, key: str = "sig_id") -> None:
+def upsert_signatures(spark: SparkSession, path: str, batch: DataFrame, key: str = "sig_id") -> None:
     """Merge ``batch`` into the cell-partitioned signature table at ``path``.
 
     Only the partitions the merge changes are rewritten: the cells of the
     batch rows and the cells that held rows the batch replaces (a key may
-    move to another cell). Their merged rows are written to ``staging`` (a
-    new folder of this run) and then swapped in with dynamic partition
-    overwrite; every other partition is left as it is. Re-running the same
-    batch rewrites the same partitions with the same rows.
+    move to another cell). Their merged rows are written to a staging folder
+    that this call creates below the shared folder, then swapped in with
+    dynamic partition overwrite; every other partition is left as it is, and
+    the staging folder is removed. Re-running the same batch rewrites the
+    same partitions with the same rows.
     """
     from sigframe.functions.membership import key_match
+    from sigframe.session import run_folder
     from sigframe.sources.tables import check_key
 
     batch = batch.select(*SIGNATURE_TABLE.names)
@@ -118,6 +120,7 @@ def upsert_signatures(spark: SparkSession, path: str, batch: DataFrame, staging:
     cells = [r[0] for r in batch.select("cell_id").union(replaced_cells).distinct().collect()]
     touched = stored.filter(key_match("cell_id", cells))
     merged = merge_by_key(touched, batch, key)
+    staging = run_folder(spark, "upsert-staging")
     write_signatures(merged, staging, mode="errorifexists")
     staged = read_signatures(spark, staging)
     emptied = set(cells) - {r[0] for r in staged.select("cell_id").distinct().collect()}

@@ -39,7 +39,9 @@ def test_partitioned_round_trip_keeps_odd_cells(spark, scratch):
     )
     path = os.path.join(scratch, "table")
     sinks.write_signatures(df, path)
-    sinks.write_signatures(df, path)
+    with pytest.raises(Exception):
+        sinks.write_signatures(df, path)
+    sinks.write_signatures(df, path, mode="overwrite")
     back = {r.sig_id: r for r in sinks.read_signatures(spark, path).collect()}
     assert {k: v.cell_id for k, v in back.items()} == {"a": "MCF7", "b": "MCF7 ", "c": "mcf7", "d": None, "e": "A/B=1"}
     assert back["b"].profile == [None, 2.0] and back["d"].profile is None and back["c"].profile == []
@@ -48,16 +50,16 @@ def test_partitioned_round_trip_keeps_odd_cells(spark, scratch):
 def test_upsert_replaces_by_key_and_is_idempotent(spark, scratch):
     table = os.path.join(scratch, "table")
     first = sig_rows(spark, [("a", "X", 1.0, [1.0]), ("b", "X", 2.0, [2.0]), ("c", "Y", 3.0, [3.0])])
-    sinks.upsert_signatures(spark, table, first, os.path.join(scratch, "s1"))
+    sinks.upsert_signatures(spark, table, first)
     batch = sig_rows(spark, [("b", "Y", 20.0, [20.0]), ("d", "Z", 4.0, [4.0])])
-    sinks.upsert_signatures(spark, table, batch, os.path.join(scratch, "s2"))
+    sinks.upsert_signatures(spark, table, batch)
     once = sorted((r.sig_id, r.cell_id, r.pert_dose) for r in sinks.read_signatures(spark, table).collect())
-    sinks.upsert_signatures(spark, table, batch, os.path.join(scratch, "s3"))
+    sinks.upsert_signatures(spark, table, batch)
     twice = sorted((r.sig_id, r.cell_id, r.pert_dose) for r in sinks.read_signatures(spark, table).collect())
     assert once == twice == [("a", "X", 1.0), ("b", "Y", 20.0), ("c", "Y", 3.0), ("d", "Z", 4.0)]
     dup = sig_rows(spark, [("e", "X", 1.0, [1.0]), ("e", "X", 2.0, [2.0])])
     with pytest.raises(ValueError):
-        sinks.upsert_signatures(spark, table, dup, os.path.join(scratch, "s4"))
+        sinks.upsert_signatures(spark, table, dup)
 
 
 def test_drug_file_reader(spark, scratch):
