@@ -14,15 +14,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sigframe.operators.assemble import landmark_positions
 from sigframe.operators.dose_time import PARSED, parse_dose_time
 from sigframe.operators.filters import COMPOUND_TYPE, dose_unit_rule, filter_signatures
-from sigframe.schema import DEFAULT_ROLES, SIGNATURE_META, Roles
+from sigframe import schema as S
 from sigframe.functions.profiles import take_positions
+from sigframe.schema import DEFAULT_ROLES, SIGNATURE_META, Roles
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -98,6 +99,90 @@ def stream_build_signatures(
     append_files(joined, out_path, checkpoint, partition_by="cell_id")
 
 
+def plate_of(sample_id: str | Column) -> Column:
+    """Plate of a sample id ``<plate>:<well>``: the text before the first ``':'``."""
+    col = F.col(sample_id) if isinstance(sample_id, str) else sample_id
+    return F.substring_index(col, ":", 1)
+
+
+def write_matrix_by_plate(matrix: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store an expression matrix partitioned by plate, for plate-pruned lookups.
+
+    Rows are rebalanced by plate before the write, so each plate folder gets
+    a few files and a large plate is split across tasks.
+    """
+    (
+        matrix.withColumn("plate", plate_of("sample_id"))
+        .hint("rebalance", "plate")
+        .write.mode(mode)
+        .partitionBy("plate")
+        .parquet(path)
+    )
+
+
+def stream_build_signatures_by_plate(
+    stream: DataFrame,
+    matrix_path: str,
+    genes: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    pert_type: str = COMPOUND_TYPE,
+    landmarks: bool = True,
+) -> None:
+    """Level-3 assembly of arriving samples against a plate-partitioned matrix.
+
+    Each micro-batch lists the plates of its kept samples (a bounded list:
+    a batch carries a few plates' metadata) and reads only those plate
+    folders of the matrix, so the matrix is never scanned whole. Output is
+    written under ``cell_id`` and then batch-id partitions with dynamic
+    overwrite: a batch replayed after a restart replaces exactly its own
+    files, so rows are neither lost nor repeated.
+    """
+    spark = stream.sparkSession
+    positions = landmark_positions(genes) if landmarks else None
+    matrix_schema = T.StructType([*S.MATRIX.fields, T.StructField("plate", T.StringType(), True)])
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        # The kept rows are used twice (plate list, join): keep them for the batch.
+        kept = batch.filter((F.col("pert_type") == F.lit(pert_type)) & dose_unit_rule(3, pert_type)).select(
+            "inst_id", *SIGNATURE_META
+        ).persist()
+        plates = [r[0] for r in kept.select(plate_of("inst_id")).distinct().collect()]
+        if not plates:
+            kept.unpersist()
+            return
+        mat = (
+            spark.read.schema(matrix_schema)
+            .option("basePath", matrix_path)
+            .parquet(matrix_path)
+            .filter(F.col("plate").isin(plates))
+            .select("sample_id", "profile")
+        )
+        if positions is not None:
+            mat = mat.withColumn("profile", take_positions("profile", positions))
+        joined = kept.join(mat, kept["inst_id"] == mat["sample_id"], "inner").select(
+            F.col("inst_id").alias("sample_id"), *SIGNATURE_META, "profile", F.lit(batch_id).alias("batch_id")
+        )
+        (
+            joined.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("cell_id", "batch_id")
+            .parquet(out_path)
+        )
+        kept.unpersist()
+
+    run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch))
+
+
+def read_plate_signatures(spark: SparkSession, out_path: str) -> DataFrame:
+    """Signature rows written by ``stream_build_signatures_by_plate`` (batch id dropped)."""
+    fields = [T.StructField("sample_id", S.STR, True)] + [
+        f for f in S.SAMPLE_INFO.fields if f.name in SIGNATURE_META
+    ] + [T.StructField("profile", S.PROFILE, True), T.StructField("batch_id", T.LongType(), True)]
+    table = spark.read.schema(T.StructType(fields)).option("basePath", out_path).parquet(out_path)
+    return table.select("sample_id", *SIGNATURE_META, "profile")
+
+
 def stream_parse_dose_time(stream: DataFrame, out_path: str, checkpoint: str) -> None:
     """Parse arriving text-release rows; parsed and quarantined rows share one sink.
 
@@ -152,7 +237,7 @@ def role_keys(stream: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     text keys group exactly as the numbers do; all NaN share the text ``NaN``.
     """
 
-    def text(column: str) -> F.Column:
+    def text(column: str) -> Column:
         c = F.col(column)
         dtype = stream.schema[column].dataType
         if isinstance(dtype, (T.DoubleType, T.FloatType)):

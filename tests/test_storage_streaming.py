@@ -171,3 +171,18 @@ def test_signature_dataset_rerun_replaces(spark, data_root, scratch):
     again = assembly_jobs.write_signature_dataset(spark, data_dir, out_path=out)
     assert again.count() == first
     assert again.select("sig_id").distinct().count() == first
+
+
+def test_plate_pruned_stream_assembly(spark, data_root, scratch):
+    from compare import duck, rows_of_spark, rows_of_sql
+    from sigframe.plans import assembly_jobs, data
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    matrix_path = os.path.join(scratch, "matrix")
+    streams.write_matrix_by_plate(data.matrix_level3(spark, data_dir), matrix_path)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for _ in range(2):
+        stream = streams.read_stream(spark, os.path.join(data_dir, "inst_info.parquet"), S.SAMPLE_INFO)
+        streams.stream_build_signatures_by_plate(stream, matrix_path, data.gene_info(spark, data_dir), out, ckpt)
+    got = rows_of_spark(streams.read_plate_signatures(spark, out))
+    assert got == rows_of_sql(duck(data_dir), assembly_jobs.BUILD_SIGNATURES_LEVEL3_SQL)
