@@ -177,3 +177,27 @@ def dose_time_grid(sigs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         F.count_distinct("cell_id").cast("long").alias("n_cells"),
     )
+
+
+def landmark_value_summary(sigs: DataFrame, catalog: Sequence[tuple[int, str]]) -> DataFrame:
+    """Per landmark gene: count, mean, sample standard deviation, min and max of its values.
+
+    ``sigs`` holds landmark-sliced profiles whose element ``i`` belongs to
+    the ``i``-th ``(gene_idx, gene_id)`` of ``catalog``. Null and NaN values
+    are left out. Each row is exploded into (gene, value) pairs and partially
+    aggregated in the same task, so the shuffle carries one row per gene and
+    task whatever the number of signatures.
+    """
+    idx = F.array(*[F.lit(i) for i, _ in catalog]) if catalog else F.array().cast("array<int>")
+    ids = F.array(*[F.lit(g) for _, g in catalog]) if catalog else F.array().cast("array<string>")
+    pairs = sigs.select(F.explode(F.arrays_zip(idx.alias("gene_idx"), ids.alias("gene_id"), F.col("profile").alias("value"))).alias("e"))
+    values = pairs.select("e.gene_idx", "e.gene_id", F.col("e.value").cast("double").alias("value")).filter(
+        F.col("value").isNotNull() & ~F.isnan("value")
+    )
+    return values.groupBy("gene_id", "gene_idx").agg(
+        F.count("value").cast("long").alias("n_values"),
+        F.avg("value").alias("mean_value"),
+        F.stddev_samp("value").alias("sd_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )

@@ -174,6 +174,24 @@ FROM ({_LEVEL5_META}) m JOIN expression_l5 e ON e.sample_id = m.sig_id, (SELECT
 """
 
 
+def landmark_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landmark gene: count, mean, spread and range of level-5 compound signature values."""
+    catalog = assemble.landmark_catalog(data.gene_info(spark, data_dir))
+    sigs = _level5(spark, data_dir, filters.COMPOUND_TYPE, True, None, [i for i, _ in catalog])
+    return stats.landmark_value_summary(sigs, catalog)
+
+
+LANDMARK_VALUE_SUMMARY_SQL = f"""
+WITH v AS (
+  SELECT g.gene_id, g.gene_idx, CAST(e.profile[g.gene_idx + 1] AS DOUBLE) AS value
+  FROM ({_LEVEL5_META}) m JOIN expression_l5 e ON e.sample_id = m.sig_id
+  JOIN gene_info g ON g.is_lm = '1' AND g.gene_idx < len(e.profile))
+SELECT gene_id, gene_idx, count(value) AS n_values, avg(value) AS mean_value, stddev_samp(value) AS sd_value,
+       min(value) AS min_value, max(value) AS max_value
+FROM v WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY gene_id, gene_idx
+"""
+
+
 def signature_replicate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per level-5 signature: listed replicates and how many have a level-3 profile."""
     return assemble.replicate_coverage(data.signature_info(spark, data_dir), data.matrix_level3(spark, data_dir))

@@ -30,6 +30,7 @@ PAIRS = {
     "touchstone_signature_profiles": (aj.touchstone_signature_profiles, aj.TOUCHSTONE_SIGNATURE_PROFILES_SQL),
     "moa_signature_counts": (aj.moa_signature_counts, aj.MOA_SIGNATURE_COUNTS_SQL),
     "signature_replicate_coverage": (aj.signature_replicate_coverage, aj.SIGNATURE_REPLICATE_COVERAGE_SQL),
+    "landmark_value_summary": (aj.landmark_value_summary, aj.LANDMARK_VALUE_SUMMARY_SQL),
     "drug_target_tokens": (cj.drug_target_tokens, cj.DRUG_TARGET_TOKENS_SQL),
     "drugs_for_perturbations": (cj.drugs_for_perturbations, cj.DRUGS_FOR_PERTURBATIONS_SQL),
     "matched_drug_names": (cj.matched_drug_names, cj.MATCHED_DRUG_NAMES_SQL),
