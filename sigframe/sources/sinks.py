@@ -93,6 +93,10 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+# Largest number of cell partitions one upsert may rewrite.
+MAX_TOUCHED = 100_000
+
+
 def upsert_signatures(spark: SparkSession, path: str, batch: DataFrame, key: str = "sig_id") -> None:
     """Merge ``batch`` into the cell-partitioned signature table at ``path``.
 
@@ -116,7 +120,9 @@ def upsert_signatures(spark: SparkSession, path: str, batch: DataFrame, key: str
     stored = read_signatures(spark, path)
     replaced_cells = stored.select(key, "cell_id").join(batch.select(key), key, "left_semi").select("cell_id")
     # Cells are a catalog (hundreds of lines); the list bounds the rewrite.
-    cells = [r[0] for r in batch.select("cell_id").union(replaced_cells).distinct().collect()]
+    cells = [r[0] for r in batch.select("cell_id").union(replaced_cells).distinct().limit(MAX_TOUCHED + 1).collect()]
+    if len(cells) > MAX_TOUCHED:
+        raise ValueError(f"the batch touches more than {MAX_TOUCHED} cell partitions; rewrite the table instead")
     touched = stored.filter(key_match("cell_id", cells))
     merged = merge_by_key(touched, batch, key)
     staging = run_folder(spark, "upsert-staging")

@@ -120,6 +120,10 @@ def write_matrix_by_plate(matrix: DataFrame, path: str, mode: str = "errorifexis
     )
 
 
+# Plates per micro-batch up to which the matrix read is pruned by a literal list.
+MAX_BATCH_PLATES = 10_000
+
+
 def stream_build_signatures_by_plate(
     stream: DataFrame,
     matrix_path: str,
@@ -147,17 +151,15 @@ def stream_build_signatures_by_plate(
         kept = batch.filter((F.col("pert_type") == F.lit(pert_type)) & dose_unit_rule(3, pert_type)).select(
             "inst_id", *SIGNATURE_META
         ).persist()
-        plates = [r[0] for r in kept.select(plate_of("inst_id")).distinct().collect()]
+        plates = [r[0] for r in kept.select(plate_of("inst_id")).distinct().limit(MAX_BATCH_PLATES + 1).collect()]
         if not plates:
             kept.unpersist()
             return
-        mat = (
-            spark.read.schema(matrix_schema)
-            .option("basePath", matrix_path)
-            .parquet(matrix_path)
-            .filter(F.col("plate").isin(plates))
-            .select("sample_id", "profile")
-        )
+        mat = spark.read.schema(matrix_schema).option("basePath", matrix_path).parquet(matrix_path)
+        if len(plates) <= MAX_BATCH_PLATES:
+            # A batch carrying more plates than this reads the matrix unpruned.
+            mat = mat.filter(F.col("plate").isin(plates))
+        mat = mat.select("sample_id", "profile")
         if positions is not None:
             mat = mat.withColumn("profile", take_positions("profile", positions))
         joined = kept.join(mat, kept["inst_id"] == mat["sample_id"], "inner").select(
