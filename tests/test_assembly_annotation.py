@@ -231,3 +231,26 @@ def test_long_and_wide_round_trip(spark, monkeypatch):
             a, b = wide[cell][str(i)], arrow[cell][str(i)]
             assert (a is None and b is None) or (math.isnan(a) and math.isnan(b)) or a == b
         assert arrow[cell]["doses"] == wide[cell]["doses"]
+
+
+def test_token_filter_edges(spark):
+    ddl = "sig_id string, touchstone int, clinical_phase array<string>, moa array<string>, target array<string>"
+    rows = [
+        ("a", 1, ["Launched"], ["A|B"], ["T1"]),
+        ("b", 0, ["Phase 1"], ["C", "A"], ["T2"]),
+        ("c", None, [], [], []),
+        ("d", 1, [None], [None, "A"], [None]),
+        ("e", 1, [""], [""], [""]),
+        ("f", 1, ["Launched"], ["A|A|B"], ["T1|"]),
+    ]
+    annotated = spark.createDataFrame(rows, ddl)
+
+    def ids(field, values):
+        return sorted(r.sig_id for r in annotate.filter_annotation_tokens(annotated, field, values).collect())
+
+    assert ids("moa", ["A"]) == ["a", "f"]
+    assert ids("moa", [""]) == ["e"]
+    assert ids("target", [""]) == ["e", "f"]
+    assert ids("moa", ["a"]) == []
+    assert ids("clinical_phase", ["Launched", None]) == ["a", "f"]
+    assert ids("moa", []) == []

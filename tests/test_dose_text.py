@@ -64,6 +64,10 @@ CASES = [
     "1e um",
     "12 　h",
     "3 um",
+    "\u00a010\u00a0um\u00a0",
+    "2\u2009um",
+    "4\x1cum",
+    "5\u200bum",
 ]
 
 
