@@ -179,6 +179,39 @@ def dose_time_grid(sigs: DataFrame) -> DataFrame:
     )
 
 
+def cell_compound_counts(sigs: DataFrame) -> DataFrame:
+    """Per (cell line, compound): signatures and distinct (non-NaN) doses and times.
+
+    The long form of the cell-by-compound design matrix: one row per pair
+    that occurs, so the output grows with the pairs, never with a column per
+    compound. Partial aggregation runs before the shuffle, so a cell line
+    holding a large share of the rows does not load one task.
+    """
+    dose, time = F.col("pert_dose"), F.col("pert_time")
+    return compound_signatures(sigs).groupBy("cell_id", "pert_id").agg(
+        F.count(F.lit(1)).cast("long").alias("n_signatures"),
+        F.count_distinct(F.when(~F.isnan(dose), dose)).cast("long").alias("n_doses"),
+        F.count_distinct(F.when(~F.isnan(time), time)).cast("long").alias("n_times"),
+    )
+
+
+def plate_summary(samples: DataFrame, matrix: DataFrame, pert_type: str = COMPOUND_TYPE) -> DataFrame:
+    """Per plate: samples, distinct cell lines, samples of ``pert_type`` and samples with a profile.
+
+    The matrix contributes its distinct sample ids only (a match flag after
+    a left join, so samples never multiply); the per-plate counts are one
+    partial+final aggregate.
+    """
+    ids = matrix.select(F.col("sample_id").alias("_id")).distinct().withColumn("_has", F.lit(True))
+    joined = samples.join(ids, samples["inst_id"] == ids["_id"], "left")
+    return joined.groupBy("rna_plate").agg(
+        F.count(F.lit(1)).cast("long").alias("n_samples"),
+        F.count_distinct("cell_id").cast("long").alias("n_cells"),
+        F.count_if(F.col("pert_type") == F.lit(pert_type)).cast("long").alias("n_type"),
+        F.count_if(F.coalesce(F.col("_has"), F.lit(False))).cast("long").alias("n_with_profile"),
+    )
+
+
 def landmark_value_summary(sigs: DataFrame, catalog: Sequence[tuple[int, str]]) -> DataFrame:
     """Per landmark gene: count, mean, sample standard deviation, min and max of its values.
 

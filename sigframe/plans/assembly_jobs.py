@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sigframe import schema as S
-from sigframe.operators import annotate, assemble, dose_time, export, filters, stats
+from sigframe.operators import annotate, assemble, consensus, dose_time, export, filters, stats
 from sigframe.plans import data
 from sigframe.session import run_folder
 from sigframe.sources.sinks import read_signatures, write_signatures, write_table
@@ -205,6 +205,47 @@ FROM reps LEFT JOIN ids ON ids.sample_id = reps.rep GROUP BY sig_id
 """
 
 
+def replicate_consensus_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per level-5 signature: mean landmark profile of its level-3 replicates.
+
+    Recomputes, from the replicate samples listed in ``distil_id``, the kind
+    of consensus a level-5 signature summarises; NaN values and positions
+    past a short profile's end are left out of each mean.
+    """
+    positions = assemble.landmark_positions(data.gene_info(spark, data_dir))
+    return consensus.consensus_profiles(
+        data.signature_info(spark, data_dir), data.matrix_level3(spark, data_dir), positions
+    )
+
+
+REPLICATE_CONSENSUS_PROFILES_SQL = """
+WITH lm AS (SELECT gene_idx, row_number() OVER (ORDER BY gene_idx) AS pos FROM gene_info WHERE is_lm = '1'),
+     reps AS (SELECT DISTINCT sig_id, unnest(string_split(distil_id, '|')) AS rep FROM sig_info),
+     matched AS (SELECT r.sig_id, r.rep, e.profile FROM reps r JOIN expression_l3 e ON e.sample_id = r.rep
+                 WHERE e.profile IS NOT NULL),
+     counts AS (SELECT sig_id, count(*) AS n_replicates FROM matched GROUP BY sig_id),
+     vals AS (SELECT m.sig_id, lm.pos,
+                     avg(m.profile[lm.gene_idx + 1]) FILTER (WHERE m.profile[lm.gene_idx + 1] IS NOT NULL
+                                                        AND NOT isnan(m.profile[lm.gene_idx + 1])) AS v
+              FROM matched m, lm GROUP BY m.sig_id, lm.pos)
+SELECT c.sig_id, c.n_replicates, list(v.v ORDER BY v.pos) AS profile
+FROM counts c JOIN vals v ON v.sig_id = c.sig_id GROUP BY c.sig_id, c.n_replicates
+"""
+
+
+def plate_summary(spark: SparkSession, data_dir: str, pert_type: str = filters.COMPOUND_TYPE) -> DataFrame:
+    """Per plate: samples, cell lines, compound samples and samples with a level-3 profile."""
+    return stats.plate_summary(data.sample_info(spark, data_dir), data.matrix_level3(spark, data_dir), pert_type)
+
+
+PLATE_SUMMARY_SQL = """
+SELECT rna_plate, count(*) AS n_samples, count(DISTINCT cell_id) AS n_cells,
+       count(*) FILTER (WHERE pert_type = 'trt_cp') AS n_type,
+       count(*) FILTER (WHERE inst_id IN (SELECT sample_id FROM expression_l3)) AS n_with_profile
+FROM inst_info GROUP BY rna_plate
+"""
+
+
 def level3_signature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct cells, compounds, doses, times of the default level-3 assembly."""
     return stats.signature_stats(_level3(spark, data_dir, filters.COMPOUND_TYPE, True))

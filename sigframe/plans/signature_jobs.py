@@ -331,6 +331,19 @@ FROM {_COMPOUND_SIGS} GROUP BY pert_id
 """
 
 
+def cell_compound_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signature counts per cell line and compound: the design coverage of the assay."""
+    return stats.cell_compound_counts(_signatures(spark, data_dir))
+
+
+CELL_COMPOUND_COUNTS_SQL = f"""
+SELECT cell_id, pert_id, count(*) AS n_signatures,
+       count(DISTINCT CASE WHEN NOT isnan(pert_dose) THEN pert_dose END) AS n_doses,
+       count(DISTINCT CASE WHEN NOT isnan(pert_time) THEN pert_time END) AS n_times
+FROM {_COMPOUND_SIGS} GROUP BY cell_id, pert_id
+"""
+
+
 def dose_time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signature counts per compound, dose and time."""
     return stats.dose_time_grid(_signatures(spark, data_dir))

@@ -15,13 +15,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+LOCAL_DIR_KEY = "sigframe.local.sharedDir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "sigframe", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    app_name: str = "sigframe",
+    shuffle_partitions: int = 8,
+    conf: dict[str, str] | None = None,
+) -> SparkSession:
     """Create or return a session with adaptive execution on.
 
     AQE coalesces shuffle partitions, turns sort-merge joins into broadcast
     joins when a side measures small at run time, and splits skewed partitions.
+    ``conf`` adds settings that only take effect before the session starts,
+    such as ``spark.checkpoint.dir``.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -35,6 +43,8 @@ def build_session(master: str = "local[*]", app_name: str = "sigframe", shuffle_
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -48,12 +58,18 @@ def shared_dir(spark: SparkSession) -> str:
     raises, since a machine-local folder would not survive a lost executor.
     """
     sc = spark.sparkContext
-    base = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
+    base = (
+        spark.conf.get(CHECKPOINT_KEY, None)
+        or sc.getConf().get(CHECKPOINT_KEY, None)
+        or spark.conf.get(LOCAL_DIR_KEY, None)
+    )
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running jobs on a cluster")
+        # The checkpoint setting is static once the session runs, so the
+        # private folder of a local session is kept under a key of our own.
         base = tempfile.mkdtemp(prefix="sigframe-")
-        spark.conf.set(CHECKPOINT_KEY, base)
+        spark.conf.set(LOCAL_DIR_KEY, base)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return base.rstrip("/")

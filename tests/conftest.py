@@ -12,11 +12,14 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 @pytest.fixture(scope="session")
 def spark():
+    from pyspark import SparkConf
+
     from sigframe.session import CHECKPOINT_KEY, build_session
 
-    session = build_session("local[8]", "sigframe-tests", shuffle_partitions=8)
-    if not session.conf.get(CHECKPOINT_KEY, None):
-        session.conf.set(CHECKPOINT_KEY, tempfile.mkdtemp(prefix="sigframe-tests-"))
+    # The checkpoint folder is a static setting: give a private one only when
+    # the installation names none.
+    conf = {} if SparkConf().get(CHECKPOINT_KEY, None) else {CHECKPOINT_KEY: tempfile.mkdtemp(prefix="sigframe-tests-")}
+    session = build_session("local[8]", "sigframe-tests", shuffle_partitions=8, conf=conf)
     yield session
 
 

@@ -31,6 +31,8 @@ PAIRS = {
     "moa_signature_counts": (aj.moa_signature_counts, aj.MOA_SIGNATURE_COUNTS_SQL),
     "signature_replicate_coverage": (aj.signature_replicate_coverage, aj.SIGNATURE_REPLICATE_COVERAGE_SQL),
     "landmark_value_summary": (aj.landmark_value_summary, aj.LANDMARK_VALUE_SUMMARY_SQL),
+    "replicate_consensus_profiles": (aj.replicate_consensus_profiles, aj.REPLICATE_CONSENSUS_PROFILES_SQL),
+    "plate_summary": (aj.plate_summary, aj.PLATE_SUMMARY_SQL),
     "drug_target_tokens": (cj.drug_target_tokens, cj.DRUG_TARGET_TOKENS_SQL),
     "drugs_for_perturbations": (cj.drugs_for_perturbations, cj.DRUGS_FOR_PERTURBATIONS_SQL),
     "matched_drug_names": (cj.matched_drug_names, cj.MATCHED_DRUG_NAMES_SQL),
@@ -71,6 +73,7 @@ PAIRS = {
     "top_compounds_in_top_cell": (sj.top_compounds_in_top_cell, sj.TOP_COMPOUNDS_IN_TOP_CELL_SQL),
     "compound_cell_coverage": (sj.compound_cell_coverage, sj.COMPOUND_CELL_COVERAGE_SQL),
     "dose_time_grid": (sj.dose_time_grid, sj.DOSE_TIME_GRID_SQL),
+    "cell_compound_counts": (sj.cell_compound_counts, sj.CELL_COMPOUND_COUNTS_SQL),
     "load_sample_info": (lj.load_sample_info, lj.LOAD_SAMPLE_INFO_SQL),
     "load_signature_info": (lj.load_signature_info, lj.LOAD_SIGNATURE_INFO_SQL),
     "load_signature_info_text": (lj.load_signature_info_text, lj.LOAD_SIGNATURE_INFO_TEXT_SQL),
