@@ -9,6 +9,7 @@ back as null.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -86,13 +87,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 # Largest number of cell partitions one upsert may rewrite.
 MAX_TOUCHED = 100_000
 
@@ -102,40 +96,59 @@ def upsert_signatures(spark: SparkSession, path: str, batch: DataFrame, key: str
 
     Only the partitions the merge changes are rewritten: the cells of the
     batch rows and the cells that held rows the batch replaces (a key may
-    move to another cell). Their merged rows are written to a staging folder
-    that this call creates below the shared folder, then swapped in with
-    dynamic partition overwrite; every other partition is left as it is, and
-    the staging folder is removed. Re-running the same batch rewrites the
-    same partitions with the same rows.
+    move to another cell). Their merged rows are written with dynamic
+    partition overwrite: tasks write below a staging folder of the write
+    itself, and the old files of exactly those partitions are swapped out
+    only when the whole job commits, after every read of them has finished,
+    so a lost executor only reruns tasks. Every other partition is left as
+    it is. Re-running the same batch rewrites the same partitions with the
+    same rows.
+
+    A batch that would leave a partition without rows (its only rows move to
+    other cells) is refused: an empty partition is not rewritten, so its old
+    rows would stay.
     """
+    # The batch is read by the key check, the list of touched cells and the
+    # merge; it is kept for the length of this call so it is computed once
+    # (lost blocks are recomputed from the plan).
+    batch = batch.select(*SIGNATURE_TABLE.names).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _upsert(spark, path, batch, key)
+    finally:
+        batch.unpersist()
+
+
+def _upsert(spark: SparkSession, path: str, batch: DataFrame, key: str) -> None:
+    from pyspark.sql import functions as F
+
     from sigframe.functions.membership import key_match
-    from sigframe.session import run_folder
     from sigframe.sources.tables import check_key
 
-    batch = batch.select(*SIGNATURE_TABLE.names)
     check_key(batch, key, "batch")
     if not table_exists(spark, path):
         write_signatures(batch, path, mode="errorifexists")
         return
     stored = read_signatures(spark, path)
-    replaced_cells = stored.select(key, "cell_id").join(batch.select(key), key, "left_semi").select("cell_id")
+    keys = batch.select(key)
+    replaced = stored.join(keys, key, "left_semi").select("cell_id", F.lit(False).alias("_in_batch"))
+    touched_cells = batch.select("cell_id", F.lit(True).alias("_in_batch")).unionByName(replaced)
     # Cells are a catalog (hundreds of lines); the list bounds the rewrite.
-    cells = [r[0] for r in batch.select("cell_id").union(replaced_cells).distinct().limit(MAX_TOUCHED + 1).collect()]
-    if len(cells) > MAX_TOUCHED:
+    rows = touched_cells.groupBy("cell_id").agg(F.max("_in_batch").alias("_in_batch")).limit(MAX_TOUCHED + 1).collect()
+    if len(rows) > MAX_TOUCHED:
         raise ValueError(f"the batch touches more than {MAX_TOUCHED} cell partitions; rewrite the table instead")
-    touched = stored.filter(key_match("cell_id", cells))
-    merged = merge_by_key(touched, batch, key)
-    staging = run_folder(spark, "upsert-staging")
-    write_signatures(merged, staging, mode="errorifexists")
-    staged = read_signatures(spark, staging)
-    emptied = set(cells) - {r[0] for r in staged.select("cell_id").distinct().collect()}
-    if emptied:
-        remove_own_folder(spark, staging)
-        raise ValueError(f"the batch would empty the partitions of cells {sorted(emptied, key=str)}; rewrite the table instead")
+    cells = [r["cell_id"] for r in rows]
+    # Only a cell that loses rows and gains none can end up empty.
+    losing = [r["cell_id"] for r in rows if not r["_in_batch"]]
+    if losing:
+        left = stored.filter(key_match("cell_id", losing)).join(keys, key, "left_anti").select("cell_id").distinct()
+        emptied = set(losing) - {r[0] for r in left.collect()}
+        if emptied:
+            raise ValueError(f"the batch would empty the partitions of cells {sorted(emptied, key=str)}; rewrite the table instead")
+    merged = merge_by_key(stored.filter(key_match("cell_id", cells)), batch, key)
     (
-        staged.write.mode("overwrite")
+        merged.hint("rebalance", "cell_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("cell_id")
         .parquet(path)
     )
-    remove_own_folder(spark, staging)

@@ -62,6 +62,32 @@ def test_upsert_replaces_by_key_and_is_idempotent(spark, scratch):
         sinks.upsert_signatures(spark, table, dup)
 
 
+def test_upsert_rewrites_only_touched_partitions(spark, scratch):
+    table = os.path.join(scratch, "table")
+    first = sig_rows(
+        spark,
+        [("a", "X", 1.0, [1.0]), ("b", "X", 2.0, [2.0]), ("c", "Y", 3.0, [3.0]), ("n", None, 5.0, [5.0])],
+    )
+    sinks.upsert_signatures(spark, table, first)
+
+    def files(cell_folder):
+        folder = os.path.join(table, cell_folder)
+        return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+
+    y_before = files("cell_id=Y")
+    # "a" moves from X to the null cell; X keeps "b", Y is not touched.
+    batch = sig_rows(spark, [("a", None, 10.0, [10.0]), ("n", None, 50.0, [50.0])])
+    sinks.upsert_signatures(spark, table, batch)
+    got = sorted((r.sig_id, r.cell_id, r.pert_dose) for r in sinks.read_signatures(spark, table).collect())
+    assert got == [("a", None, 10.0), ("b", "X", 2.0), ("c", "Y", 3.0), ("n", None, 50.0)]
+    assert files("cell_id=Y") == y_before
+    # Moving "c", the only row of Y, would leave Y empty with its old row in place.
+    with pytest.raises(ValueError, match="empty"):
+        sinks.upsert_signatures(spark, table, sig_rows(spark, [("c", "X", 3.0, [3.0])]))
+    after = sorted((r.sig_id, r.cell_id, r.pert_dose) for r in sinks.read_signatures(spark, table).collect())
+    assert after == got
+
+
 def test_drug_file_reader(spark, scratch):
     # A made-up drug annotation file: nine preamble lines (one blank), a
     # header on line ten, latin-1 letters, a quoted field and NA tokens.
