@@ -6,15 +6,20 @@ cannot express, so text columns are read as written and the tokens are mapped
 to null afterwards; the sentinel ``'-666'`` stays a value.
 
 The drug annotation file is latin-1 encoded and starts with a preamble: the
-header is its tenth physical line. It is a small catalog, read whole as bytes
-and split into numbered lines, so blank lines count and positions are exact.
+header is its tenth physical line. It is read with the line-based text source
+(blank lines kept) and decoded from the raw bytes of each line.
+
+Line positions are exact and consecutive without reading a file in one task:
+every line is tagged, at the scan, with its file, the start of its split and
+a per-task increasing id; a table with one row per split (bounded by file
+size over split size) gives each split's offset within its file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,13 +60,34 @@ def _without(schema: T.StructType, name: str) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name != name])
 
 
-def with_file_order(df: DataFrame, name: str = "line_no") -> DataFrame:
-    """Add ``name``, increasing in file order (not consecutive across splits).
+def with_line_positions(df: DataFrame, name: str = "line_no") -> DataFrame:
+    """Add ``name``: the 0-based position of each record within its file.
 
-    Within one file the splits are read in order and the id grows with the
-    split index, so comparisons ("first", "last") follow the file.
+    ``df`` must be a file scan with no operator in between, so that each
+    task reads whole splits in file order. Positions count the records the
+    source yields (the text source yields every physical line, blank ones
+    included). One small aggregate per split and a join on the split; no
+    file passes through a single task.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    tagged = df.select(
+        "*",
+        F.input_file_name().alias("_file"),
+        F.input_file_block_start().alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+    splits = tagged.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        tagged.join(offsets, ["_file", "_block"])
+        .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("long"))
+        .drop("_file", "_block", "_mid", "_first", "_offset")
+    )
+
+
+def with_file_order(df: DataFrame, name: str = "line_no") -> DataFrame:
+    """Add ``name``: 0-based data-row position in file order (header not counted)."""
+    return with_line_positions(df, name)
 
 
 def read_sample_info_tsv(spark: SparkSession, path: str) -> DataFrame:
@@ -100,22 +126,21 @@ def read_drug_file(
     """Read the drug annotation file whose header is physical line ``header_line`` (1-based).
 
     Lines before the header are a preamble; blank lines count. Each data
-    line keeps its 0-based physical position as ``line_no``. The file is a
-    catalog of a few thousand lines: its bytes are read whole and decoded
-    with ``encoding``, then split into numbered lines, so positions are
-    exact. Fields are tab-separated and may be quoted; ``missing`` tokens
-    become null; blank data lines are skipped.
+    line keeps its 0-based physical position as ``line_no``. Lines are read
+    by the text source in parallel splits; each line's raw bytes are decoded
+    with ``encoding``. Fields are tab-separated and may be quoted;
+    ``missing`` tokens become null; blank data lines are skipped.
     """
-    raw = spark.read.format("binaryFile").load(path)
-    text = raw.select(F.decode(F.col("content"), encoding).alias("text"))
-    lines = text.select(F.posexplode(F.split(F.col("text"), "\\r?\\n")).alias("line_no", "line"))
+    lines = with_line_positions(spark.read.text(path), "line_no").select(
+        F.decode(F.col("value").cast("binary"), encoding).alias("line"), "line_no"
+    )
     parsed = F.from_csv(
         F.col("line"),
         ", ".join(f"{f} STRING" for f in DRUG_FIELDS),
         {"sep": "\t", "quote": '"', "escape": '"'},
     )
     body = lines.filter((F.col("line_no") >= header_line) & (F.length(F.trim("line")) > 0))
-    rows = body.select(parsed.alias("r"), F.col("line_no").cast("long").alias("line_no"))
+    rows = body.select(parsed.alias("r"), "line_no")
     out = [F.col("r.pert_iname").alias("pert_iname")]
     out += [F.when(~F.col(f"r.{f}").isin(*missing), F.col(f"r.{f}")).alias(f) for f in DRUG_FIELDS[1:]]
     return rows.select(*out, "line_no")

@@ -109,6 +109,44 @@ def test_drug_file_reader(spark, scratch):
     assert rows[13].target is None and rows[13].disease_area is None
 
 
+def test_line_positions_are_exact_across_splits(spark, scratch):
+    # A made-up drug file of a few thousand lines, read in many small splits:
+    # positions must still be the physical line numbers.
+    preamble = ["!comment line"] * 3 + [""] + ["!comment line"] * 5
+    header = "pert_iname\tclinical_phase\tmoa\ttarget\tdisease_area\tindication"
+    body = []
+    for i in range(3000):
+        body.append("" if i % 97 == 5 else f"drüg{i}\tPhase {i % 4}\tmoa {i}\tT{i}|U{i}\tarea\tNA")
+    path = os.path.join(scratch, "drugs.txt")
+    with open(path, "wb") as fh:
+        fh.write("\r\n".join(preamble + [header] + body).encode("latin-1"))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = {r.line_no: (r.pert_iname, r.target) for r in text_files.read_drug_file(spark, path).collect()}
+        n_splits = spark.read.text(path).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert n_splits > 10
+    want = {10 + i: (f"drüg{i}", f"T{i}|U{i}") for i in range(3000) if i % 97 != 5}
+    assert got == want
+
+
+def test_tsv_positions_are_consecutive(spark, scratch):
+    header = "\t".join(f.name for f in S.PERT_INFO.fields if f.name != "line_no")
+    lines = [header] + [f"BRD-{i}\tname{i}\ttrt_cp\t{i % 2}\tC" for i in range(2000)]
+    path = os.path.join(scratch, "perts.tsv")
+    with open(path, "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = {r.pert_id: r.line_no for r in text_files.read_pert_info_tsv(spark, path).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == {f"BRD-{i}": i for i in range(2000)}
+
+
 def test_tsv_reader_keeps_sentinel_text(spark, scratch):
     # A made-up sample file with the text sentinel and missing-value tokens.
     header = "inst_id\trna_plate\tcell_id\tpert_id\tpert_iname\tpert_type\tpert_dose\tpert_dose_unit\tpert_time\tpert_time_unit"
