@@ -31,7 +31,7 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     p.add_argument("--compounds", nargs="*")
     p.add_argument("--doses", nargs="*", type=float)
     p.add_argument("--times", nargs="*", type=float)
-    p.add_argument("--master", default="local[*]")
+    p.add_argument("--master", default=None, help="default: the launcher's master, else local[*]")
     return p.parse_args(argv)
 
 

@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -19,30 +20,40 @@ LOCAL_DIR_KEY = "sigframe.local.sharedDir"
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "sigframe",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create or return a session with adaptive execution on.
 
+    ``master`` defaults to the one the launcher set (``spark-submit
+    --master ...``), else ``local[*]``. ``shuffle_partitions`` is set only
+    when given: on a cluster the initial shuffle width should follow the
+    data (AQE then coalesces small partitions), not a local default.
+
     AQE coalesces shuffle partitions, turns sort-merge joins into broadcast
     joins when a side measures small at run time, and splits skewed partitions.
     ``conf`` adds settings that only take effect before the session starts,
     such as ``spark.checkpoint.dir``.
     """
+    if master is None:
+        # Keep the master a launcher such as spark-submit has set; a plain
+        # Python process without one runs locally.
+        master = SparkConf().get("spark.master", None) or "local[*]"
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
