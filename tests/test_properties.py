@@ -74,3 +74,52 @@ def test_top_n_cells(spark, data, n):
     top = set(order[:n])
     got = kept(frequency.filter_top_n(frame(spark, data), "cell", n, on_excess="ignore"))
     assert got == [i for i, (c, _) in enumerate(data) if c in top]
+
+
+def frequency_order(data):
+    counts = Counter(c for c, _ in data)
+    first = {}
+    for i, (c, _) in enumerate(data):
+        first.setdefault(c, i)
+    return sorted(counts, key=lambda c: (-counts[c], first[c]))
+
+
+@SETTINGS
+@given(data=rows, n=st.integers(1, 7), literal=st.booleans())
+def test_top_n_same_with_distributed_keys(spark, monkeypatch, data, n, literal):
+    # Large key sets are ranked and joined in a distributed way; forcing that
+    # path on small data must give the same rows as the literal filter.
+    monkeypatch.setattr(frequency, "MAX_LITERAL_KEYS", 10_000 if literal else 0)
+    top = set(frequency_order(data)[:n])
+    got = kept(frequency.filter_top_n(frame(spark, data), "cell", n, on_excess="ignore"))
+    assert got == [i for i, (c, _) in enumerate(data) if c in top]
+
+
+@SETTINGS
+@given(data=rows, start=st.integers(-4, 4), end=st.integers(-4, 6), literal=st.booleans())
+def test_rank_slice_follows_python_slicing(spark, monkeypatch, data, start, end, literal):
+    monkeypatch.setattr(frequency, "MAX_LITERAL_KEYS", 10_000 if literal else 0)
+    df = frame(spark, data)
+    if start > end:
+        try:
+            frequency.filter_rank_slice(df, "cell", start, end, strict=False)
+        except ValueError:
+            return
+        raise AssertionError("start > end must fail")
+    keys = set(frequency_order(data)[start:end])
+    got = kept(frequency.filter_rank_slice(df, "cell", start, end, strict=False))
+    assert got == [i for i, (c, _) in enumerate(data) if c in keys]
+
+
+@SETTINGS
+@given(
+    data=rows,
+    cell_list=st.one_of(st.none(), st.lists(cells, max_size=3)),
+    dose_list=st.one_of(st.none(), st.lists(doses, max_size=3)),
+)
+def test_funnel_never_rises_and_ends_at_the_chain(spark, data, cell_list, dose_list):
+    df = frame(spark, data)
+    steps = [r.n_rows for r in filters.filter_funnel(df, cells=cell_list, doses=dose_list).orderBy("step").collect()]
+    assert steps[0] == len(data)
+    assert all(a >= b for a, b in zip(steps, steps[1:]))
+    assert steps[-1] == filters.filter_signatures(df, cells=cell_list, doses=dose_list).count()
