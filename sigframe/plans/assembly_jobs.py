@@ -233,6 +233,32 @@ FROM counts c JOIN vals v ON v.sig_id = c.sig_id GROUP BY c.sig_id, c.n_replicat
 """
 
 
+def compound_mean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per compound: signatures and mean landmark profile over its default level-5 signatures.
+
+    The consensus of a compound across cell lines, doses and times; NaN
+    values and positions past a short profile's end are left out of each
+    mean. Summed map-side, so a compound holding a large share of the
+    signatures is never gathered in one task.
+    """
+    positions = assemble.landmark_positions(data.gene_info(spark, data_dir))
+    sigs = _level5(spark, data_dir, filters.COMPOUND_TYPE, True, None, positions)
+    return consensus.mean_profiles(sigs, ["pert_id"], len(positions), count_name="n_signatures")
+
+
+COMPOUND_MEAN_PROFILES_SQL = f"""
+WITH lm AS (SELECT gene_idx, row_number() OVER (ORDER BY gene_idx) AS pos FROM gene_info WHERE is_lm = '1'),
+     s AS (SELECT m.pert_id, e.profile FROM ({_LEVEL5_META}) m JOIN expression_l5 e ON e.sample_id = m.sig_id),
+     counts AS (SELECT pert_id, count(*) AS n_signatures FROM s GROUP BY pert_id),
+     vals AS (SELECT s.pert_id, lm.pos,
+                     avg(s.profile[lm.gene_idx + 1]) FILTER (WHERE s.profile[lm.gene_idx + 1] IS NOT NULL
+                                                        AND NOT isnan(s.profile[lm.gene_idx + 1])) AS v
+              FROM s, lm GROUP BY s.pert_id, lm.pos)
+SELECT c.pert_id, c.n_signatures, list(v.v ORDER BY v.pos) AS profile
+FROM counts c JOIN vals v ON v.pert_id IS NOT DISTINCT FROM c.pert_id GROUP BY c.pert_id, c.n_signatures
+"""
+
+
 def plate_summary(spark: SparkSession, data_dir: str, pert_type: str = filters.COMPOUND_TYPE) -> DataFrame:
     """Per plate: samples, cell lines, compound samples and samples with a level-3 profile."""
     return stats.plate_summary(data.sample_info(spark, data_dir), data.matrix_level3(spark, data_dir), pert_type)

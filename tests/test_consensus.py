@@ -96,6 +96,41 @@ def test_consensus_matches_brute_force(spark):
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_mean_profiles_hot_group_and_odd_rows(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(400):
+        # One compound holds most rows; a few rare ones, a null key among them.
+        key = "hot" if i % 10 else rng.choice(["p1", "p2", None])
+        kind = i % 23
+        if kind == 0:
+            profile = None
+        elif kind == 1:
+            profile = [1.0]
+        else:
+            profile = [NAN if rng.random() < 0.05 else round(rng.uniform(-3, 3), 2) for _ in range(4)]
+        rows.append((key, profile))
+    df = spark.createDataFrame(rows, "pert_id string, profile array<float>").repartition(8)
+    got = {r.pert_id: (r.n_signatures, r.profile) for r in consensus.mean_profiles(df, ["pert_id"], 3, count_name="n_signatures").collect()}
+    want = {}
+    for key in {k for k, _ in rows}:
+        group = [p for k, p in rows if k == key]
+        means = []
+        for pos in range(3):
+            vals = [
+                float(np.float32(p[pos]))
+                for p in group
+                if p is not None and pos < len(p) and not math.isnan(p[pos])
+            ]
+            means.append(sum(vals) / len(vals) if vals else None)
+        want[key] = (len(group), means)
+    assert set(got) == set(want)
+    for key, (n, means) in want.items():
+        assert got[key][0] == n
+        for a, b in zip(got[key][1], means):
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+
 def test_cell_compound_counts(spark):
     rows = [
         ("s1", "p1", "n", "trt_cp", "MCF7", 10.0, "um", 24.0, "h", "x", 0),

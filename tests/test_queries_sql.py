@@ -33,6 +33,7 @@ PAIRS = {
     "landmark_value_summary": (aj.landmark_value_summary, aj.LANDMARK_VALUE_SUMMARY_SQL),
     "replicate_consensus_profiles": (aj.replicate_consensus_profiles, aj.REPLICATE_CONSENSUS_PROFILES_SQL),
     "plate_summary": (aj.plate_summary, aj.PLATE_SUMMARY_SQL),
+    "compound_mean_profiles": (aj.compound_mean_profiles, aj.COMPOUND_MEAN_PROFILES_SQL),
     "drug_target_tokens": (cj.drug_target_tokens, cj.DRUG_TARGET_TOKENS_SQL),
     "drugs_for_perturbations": (cj.drugs_for_perturbations, cj.DRUGS_FOR_PERTURBATIONS_SQL),
     "matched_drug_names": (cj.matched_drug_names, cj.MATCHED_DRUG_NAMES_SQL),
