@@ -12,7 +12,7 @@ from sigframe.operators import dose_time
 from sigframe.plans import assembly_jobs, data, stream_jobs
 
 
-def reference_parse(text):
+def plain_parse(text):
     """The rule in plain Python: exact sentinel, else split on white space, float() the first token."""
     if text is None:
         return None
@@ -79,14 +79,14 @@ def same(a, b):
     return ua == ub and ((math.isnan(va) and math.isnan(vb)) or va == vb)
 
 
-def test_parse_matches_reference(spark):
+def test_parse_matches_plain_rule(spark):
     rows = [(f"s{i}", "p", "n", "trt_cp", "c", t, "24 h") for i, t in enumerate(CASES)]
     df = spark.createDataFrame(rows, S.SIGNATURE_INFO_TEXT)
     parsed = {r.sig_id: r for r in dose_time.parse_dose_time(df).collect()}
     for i, text in enumerate(CASES):
         r = parsed[f"s{i}"]
         got = (r.pert_dose, r.pert_dose_unit) if r.parse_ok else None
-        assert same(got, reference_parse(text)), (text, got, reference_parse(text))
+        assert same(got, plain_parse(text)), (text, got, plain_parse(text))
         if not r.parse_ok:
             assert r.failed_column == "pert_idose"
 
@@ -100,12 +100,12 @@ def test_split_routes_failures(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_release_table_matches_reference(spark, data_root, folder):
+def test_release_table_matches_plain_rule(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     text = data.signature_info_text(spark, data_dir)
     expected = []
     for r in text.collect():
-        d, t = reference_parse(r.pert_idose), reference_parse(r.pert_itime)
+        d, t = plain_parse(r.pert_idose), plain_parse(r.pert_itime)
         if d is not None and t is not None:
             expected.append((r.sig_id, r.pert_idose, r.pert_itime, d, t))
     got = assembly_jobs.augment_sig_dose_time(spark, data_dir).collect()
