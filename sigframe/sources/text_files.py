@@ -108,9 +108,14 @@ def read_signature_info_text_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_gene_info_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Gene file: every column as text, as stored (``is_lm`` stays ``'1'``)."""
+    """Gene file: descriptive columns as text, as stored (``is_lm`` stays ``'1'``).
+
+    ``gene_idx`` is the gene's 0-based data-row position in the file: the
+    position of its value in profiles stored in the gene file's order.
+    """
     text = T.StructType([T.StructField(n, T.StringType(), True) for n in ("gene_id", "gene_symbol", "gene_title", "is_lm")])
-    return read_tsv(spark, path, text)
+    genes = with_line_positions(read_tsv(spark, path, text), "gene_idx")
+    return genes.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.GENE_INFO.fields])
 
 
 DRUG_FIELDS = ("pert_iname", "clinical_phase", "moa", "target", "disease_area", "indication")

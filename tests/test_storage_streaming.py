@@ -147,6 +147,29 @@ def test_tsv_positions_are_consecutive(spark, scratch):
     assert got == {f"BRD-{i}": i for i in range(2000)}
 
 
+def test_gene_tsv_positions_feed_the_assembly(spark, scratch):
+    from sigframe.operators import assemble
+
+    # A made-up gene file; its row order is the order of values in a profile.
+    lines = ["gene_id\tgene_symbol\tgene_title\tis_lm"] + [
+        f"{100 + i}\tS{i}\ttitle {i}\t{'1' if i % 3 == 0 else '0'}" for i in range(50)
+    ]
+    path = os.path.join(scratch, "genes.tsv")
+    with open(path, "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        genes = text_files.read_gene_info_tsv(spark, path)
+        assert genes.schema == S.GENE_INFO
+        got = {r.gene_id: r.gene_idx for r in genes.collect()}
+        positions = assemble.landmark_positions(genes)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == {str(100 + i): i for i in range(50)}
+    assert positions == [i for i in range(50) if i % 3 == 0]
+
+
 def test_tsv_reader_keeps_sentinel_text(spark, scratch):
     # A made-up sample file with the text sentinel and missing-value tokens.
     header = "inst_id\trna_plate\tcell_id\tpert_id\tpert_iname\tpert_type\tpert_dose\tpert_dose_unit\tpert_time\tpert_time_unit"
