@@ -1,8 +1,13 @@
 """Row filters on signature and sample metadata.
 
 Each filter is one declarative predicate, so Catalyst merges consecutive
-filters into one, turns long value lists into a hash ``INSET`` and pushes
+filters into one, turns value lists into a hash ``INSET`` and pushes
 comparisons on plain columns into the Parquet scan. None of them shuffles.
+
+A membership list longer than ``MAX_LITERAL_VALUES`` is not written into the
+plan (which every task receives); it becomes a small table of distinct
+values joined to the rows, broadcast up to ``MAX_BROADCAST_VALUES`` values
+(its size is known, since the list is given) and a shuffle join beyond.
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigframe.functions.membership import in_list
+from sigframe.functions.membership import in_list, is_numeric, literal_partition
 from sigframe.schema import DEFAULT_ROLES, SENTINEL, Roles
 
 COMPOUND_TYPE = "trt_cp"
@@ -22,19 +27,53 @@ MICROMOLAR = "um"
 CHAIN_STAGES = ("cell", "compound", "dose", "time")
 
 
+# Value lists up to this length are literals in the plan (a hash INSET).
+MAX_LITERAL_VALUES = 10_000
+# Longer lists up to this length are broadcast as a table of distinct values.
+MAX_BROADCAST_VALUES = 1_000_000
+
+
 def membership(df: DataFrame, column: str, values: Iterable) -> Column:
     """Predicate: ``column`` is in ``values`` (see ``functions.membership``)."""
     return in_list(column, df.schema[column].dataType, values)
 
 
+def with_membership(df: DataFrame, column: str, values: Iterable, flag: str) -> tuple[DataFrame, Column]:
+    """``(frame, predicate)``: the predicate "``column`` is in ``values``" over the frame.
+
+    Short lists give ``df`` itself and a literal predicate. A long list gives
+    ``df`` left-joined to the distinct values (numbers compared as doubles,
+    so 24 equals 24.0), which adds the boolean column ``flag``; rows never
+    multiply. Matching rules are those of ``functions.membership``.
+    """
+    values = list(values) if not isinstance(values, (str, bytes)) else values
+    dtype = df.schema[column].dataType
+    keep, has_null = literal_partition(values, dtype)
+    if len(keep) <= MAX_LITERAL_VALUES:
+        return df, in_list(column, dtype, values)
+    if is_numeric(dtype):
+        rows, kind, left = sorted({float(v) for v in keep}), "double", F.col(column).cast("double")
+    else:
+        rows, kind, left = sorted(set(keep)), "string", F.col(column)
+    table = df.sparkSession.createDataFrame([(v,) for v in rows], f"_value {kind}").withColumn(flag, F.lit(True))
+    if len(rows) <= MAX_BROADCAST_VALUES:
+        table = F.broadcast(table)
+    joined = df.join(table, left == table["_value"], "left").drop("_value")
+    pred = F.coalesce(F.col(flag), F.lit(False))
+    if has_null:
+        pred = pred | F.col(column).isNull()
+    return joined, pred
+
+
 def filter_values(df: DataFrame, role: str, values: Iterable, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Keep rows whose role value (cell, compound, dose, time or a column) is in ``values``.
 
     An empty list keeps nothing; see ``functions.membership`` for null, NaN
-    and mixed-kind rules.
+    and mixed-kind rules. Long lists are joined rather than inlined.
     """
     column = roles.column(role)
-    return df.filter(membership(df, column, values))
+    framed, pred = with_membership(df, column, values, "_in_list")
+    return framed.filter(pred).select(*df.columns)
 
 
 def filter_range(df: DataFrame, role: str, low: float, high: float, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -49,26 +88,29 @@ def filter_range(df: DataFrame, role: str, low: float, high: float, roles: Roles
     return df.filter((c > F.lit(low)) & (c < F.lit(high)) & ~F.isnan(c))
 
 
-def chain_predicates(
+def chain_stages(
     df: DataFrame,
     cells: Sequence | None = None,
     compounds: Sequence | None = None,
     doses: Sequence | None = None,
     times: Sequence | None = None,
     roles: Roles = DEFAULT_ROLES,
-) -> list[tuple[str, Column]]:
-    """The set stages of the filter chain, in order, as ``(stage, predicate)``.
+) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """The set stages of the filter chain, in order, as ``(stage, predicate)`` over a frame.
 
     An unset list (``None``) adds no stage; an empty list is a stage that
-    removes every row.
+    removes every row. The frame is ``df``, plus a flag column for each
+    stage whose list is long enough to be joined.
     """
     lists = {"cell": cells, "compound": compounds, "dose": doses, "time": times}
     stages = []
+    framed = df
     for stage in CHAIN_STAGES:
         values = lists[stage]
         if values is not None:
-            stages.append((stage, membership(df, roles.column(stage), values)))
-    return stages
+            framed, pred = with_membership(framed, roles.column(stage), values, f"_in_{stage}")
+            stages.append((stage, pred))
+    return framed, stages
 
 
 def filter_signatures(
@@ -80,10 +122,11 @@ def filter_signatures(
     roles: Roles = DEFAULT_ROLES,
 ) -> DataFrame:
     """AND of the set membership stages, as one filter."""
+    framed, stages = chain_stages(df, cells, compounds, doses, times, roles)
     pred = F.lit(True)
-    for _, p in chain_predicates(df, cells, compounds, doses, times, roles):
+    for _, p in stages:
         pred = pred & p
-    return df.filter(pred)
+    return framed.filter(pred).select(*df.columns)
 
 
 def filter_funnel(
@@ -99,14 +142,14 @@ def filter_funnel(
     One pass over the data: a single global aggregate of ``count_if`` over
     the running conjunction, then an unpivot of that one row.
     """
-    stages = chain_predicates(df, cells, compounds, doses, times, roles)
+    framed, stages = chain_stages(df, cells, compounds, doses, times, roles)
     aggs = [F.count(F.lit(1)).alias("s0")]
     running = F.lit(True)
     for i, (_, p) in enumerate(stages, start=1):
         running = running & p
         aggs.append(F.count_if(running).alias(f"s{i}"))
     names = ["input"] + [s for s, _ in stages]
-    row = df.agg(*aggs)
+    row = framed.agg(*aggs)
     pairs = [F.struct(F.lit(i).alias("step"), F.lit(name).alias("stage"), F.col(f"s{i}").alias("n_rows")) for i, name in enumerate(names)]
     return row.select(F.inline(F.array(*pairs))).select(
         F.col("step").cast("int"), F.col("stage"), F.col("n_rows").cast("long")

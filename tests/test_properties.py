@@ -123,3 +123,26 @@ def test_funnel_never_rises_and_ends_at_the_chain(spark, data, cell_list, dose_l
     assert steps[0] == len(data)
     assert all(a >= b for a, b in zip(steps, steps[1:]))
     assert steps[-1] == filters.filter_signatures(df, cells=cell_list, doses=dose_list).count()
+
+
+@SETTINGS
+@given(
+    data=rows,
+    cell_list=st.lists(cells, max_size=4),
+    dose_list=st.one_of(st.none(), st.lists(st.one_of(doses, st.integers(0, 24)), max_size=4)),
+)
+def test_long_lists_are_joined_with_the_same_result(spark, monkeypatch, data, cell_list, dose_list):
+    # Lists above the literal limit are joined as a value table; with the
+    # limit at zero every list takes that path and must keep the same rows.
+    df = frame(spark, data)
+    literal = kept(filters.filter_signatures(df, cells=cell_list, doses=dose_list))
+    funnel = [r.n_rows for r in filters.filter_funnel(df, cells=cell_list, doses=dose_list).orderBy("step").collect()]
+    by_value = kept(filters.filter_values(df, "cell", cell_list))
+    monkeypatch.setattr(filters, "MAX_LITERAL_VALUES", 0)
+    assert kept(filters.filter_signatures(df, cells=cell_list, doses=dose_list)) == literal
+    assert [r.n_rows for r in filters.filter_funnel(df, cells=cell_list, doses=dose_list).orderBy("step").collect()] == funnel
+    assert kept(filters.filter_values(df, "cell", cell_list)) == by_value
+    assert filters.filter_values(df, "cell", cell_list).columns == df.columns
+    # Beyond the broadcast limit the value table is joined by a shuffle.
+    monkeypatch.setattr(filters, "MAX_BROADCAST_VALUES", 0)
+    assert kept(filters.filter_signatures(df, cells=cell_list, doses=dose_list)) == literal
