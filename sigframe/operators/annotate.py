@@ -99,3 +99,33 @@ def touchstone_signatures(sigs: DataFrame, perts: DataFrame, key: str = "pert_id
     latest = latest_by(perts, "pert_id", ["is_touchstone"])
     ids = latest.filter(F.col("is_touchstone") == F.lit(1)).select(F.col("pert_id").alias("_pid"))
     return sigs.join(ids, sigs[key] == ids["_pid"], "left_semi")
+
+
+def touchstone_compounds(perts: DataFrame, pert_type: str) -> DataFrame:
+    """``pert_id`` of the perturbations whose latest line is touchstone and of ``pert_type``."""
+    if "is_touchstone" not in perts.columns:
+        return perts.select("pert_id").limit(0)
+    latest = latest_by(perts, "pert_id", ["is_touchstone", "pert_type"])
+    return latest.filter((F.col("is_touchstone") == F.lit(1)) & (F.col("pert_type") == F.lit(pert_type))).select("pert_id")
+
+
+def touchstone_cell_coverage(sigs: DataFrame, perts: DataFrame, pert_type: str) -> DataFrame:
+    """Per cell line: signatures of touchstone perturbations, how many of them, and their share.
+
+    ``sigs`` are signatures of ``pert_type``. A perturbation is touchstone
+    when its latest catalog line is flagged and of that type. ``share`` is
+    the cell line's distinct touchstone perturbations over all touchstone
+    perturbations of the catalog (a scalar subquery, no cross join); cell
+    lines without any touchstone signature are not listed.
+    """
+    ids = touchstone_compounds(perts, pert_type)
+    total = ids.agg(F.count(F.lit(1))).scalar()
+    hits = sigs.join(ids.select(F.col("pert_id").alias("_pid")), F.col("pert_id") == F.col("_pid"), "left_semi")
+    per_cell = hits.groupBy("cell_id").agg(
+        F.count(F.lit(1)).cast("long").alias("n_signatures"),
+        F.count_distinct("pert_id").cast("long").alias("n_touchstone"),
+    )
+    return per_cell.select(
+        "cell_id", "n_signatures", "n_touchstone", F.lit(total).cast("long").alias("n_touchstone_total"),
+        F.try_divide(F.col("n_touchstone"), F.lit(total)).cast("double").alias("share"),
+    )

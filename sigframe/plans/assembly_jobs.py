@@ -259,6 +259,25 @@ FROM counts c JOIN vals v ON v.pert_id IS NOT DISTINCT FROM c.pert_id GROUP BY c
 """
 
 
+def touchstone_cell_coverage(spark: SparkSession, data_dir: str, pert_type: str = filters.COMPOUND_TYPE) -> DataFrame:
+    """Per cell line: level-5 signatures of touchstone compounds and the share of touchstone compounds covered."""
+    sigs = data.signature_info(spark, data_dir).filter(F.col("pert_type") == F.lit(pert_type))
+    return annotate.touchstone_cell_coverage(sigs, data.pert_info(spark, data_dir), pert_type)
+
+
+TOUCHSTONE_CELL_COVERAGE_SQL = """
+WITH ts AS (SELECT pert_id FROM pert_info GROUP BY pert_id
+            HAVING arg_max({'t': is_touchstone, 'y': pert_type}, line_no).t = 1
+               AND arg_max({'t': is_touchstone, 'y': pert_type}, line_no).y = 'trt_cp'),
+     total AS (SELECT count(*) AS n FROM ts)
+SELECT s.cell_id, count(*) AS n_signatures, count(DISTINCT s.pert_id) AS n_touchstone,
+       (SELECT n FROM total) AS n_touchstone_total,
+       count(DISTINCT s.pert_id) / (SELECT n FROM total) AS share
+FROM sig_info s WHERE s.pert_type = 'trt_cp' AND s.pert_id IN (SELECT pert_id FROM ts)
+GROUP BY s.cell_id
+"""
+
+
 def plate_summary(spark: SparkSession, data_dir: str, pert_type: str = filters.COMPOUND_TYPE) -> DataFrame:
     """Per plate: samples, cell lines, compound samples and samples with a level-3 profile."""
     return stats.plate_summary(data.sample_info(spark, data_dir), data.matrix_level3(spark, data_dir), pert_type)

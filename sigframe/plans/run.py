@@ -85,6 +85,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "replicate_consensus_profiles": aj.replicate_consensus_profiles,
     "plate_summary": aj.plate_summary,
     "compound_mean_profiles": aj.compound_mean_profiles,
+    "touchstone_cell_coverage": aj.touchstone_cell_coverage,
     "level3_signature_statistics": aj.level3_signature_statistics,
     "assembly_report": aj.assembly_report,
     "touchstone_signature_profiles": aj.touchstone_signature_profiles,

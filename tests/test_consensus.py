@@ -158,3 +158,33 @@ def test_plate_summary(spark):
     matrix = spark.createDataFrame([("a", [1.0]), ("d", [2.0]), ("zz", [3.0])], S.MATRIX)
     got = {r.rna_plate: tuple(r)[1:] for r in stats.plate_summary(samples, matrix).collect()}
     assert got == {"P1": (3, 2, 2, 1), "P2": (1, 0, 1, 1)}
+
+
+def test_touchstone_cell_coverage(spark):
+    from sigframe.operators import annotate
+
+    perts = spark.createDataFrame(
+        [
+            ("p1", "a", "trt_cp", 1, "C", 0),
+            ("p2", "b", "trt_cp", 1, "C", 1),
+            ("p2", "b", "trt_cp", 0, "C", 5),  # a later line drops the flag
+            ("p3", "c", "trt_cp", 0, "C", 2),
+            ("p3", "c", "trt_cp", 1, "C", 6),  # a later line sets it
+            ("p4", "d", "trt_sh", 1, "-666", 3),  # touchstone, but not a compound
+            ("p5", "e", "trt_cp", None, "C", 4),
+        ],
+        S.PERT_INFO,
+    )
+
+    def sig(sid, cell, pid):
+        return (sid, pid, "n", "trt_cp", cell, 1.0, "um", 24.0, "h", "x", 0)
+
+    sigs = spark.createDataFrame(
+        [sig("s1", "A", "p1"), sig("s2", "A", "p1"), sig("s3", "A", "p3"), sig("s4", "B", "p2"), sig("s5", None, "p3"),
+         sig("s6", "B", "p4"), sig("s7", "B", "p5")],
+        S.SIGNATURE_INFO,
+    )
+    got = {r.cell_id: tuple(r)[1:] for r in annotate.touchstone_cell_coverage(sigs, perts, "trt_cp").collect()}
+    assert got == {"A": (3, 2, 2, 1.0), None: (1, 1, 2, 0.5)}
+    no_flag = perts.drop("is_touchstone")
+    assert annotate.touchstone_cell_coverage(sigs, no_flag, "trt_cp").count() == 0

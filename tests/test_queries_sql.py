@@ -34,6 +34,7 @@ PAIRS = {
     "replicate_consensus_profiles": (aj.replicate_consensus_profiles, aj.REPLICATE_CONSENSUS_PROFILES_SQL),
     "plate_summary": (aj.plate_summary, aj.PLATE_SUMMARY_SQL),
     "compound_mean_profiles": (aj.compound_mean_profiles, aj.COMPOUND_MEAN_PROFILES_SQL),
+    "touchstone_cell_coverage": (aj.touchstone_cell_coverage, aj.TOUCHSTONE_CELL_COVERAGE_SQL),
     "drug_target_tokens": (cj.drug_target_tokens, cj.DRUG_TARGET_TOKENS_SQL),
     "drugs_for_perturbations": (cj.drugs_for_perturbations, cj.DRUGS_FOR_PERTURBATIONS_SQL),
     "matched_drug_names": (cj.matched_drug_names, cj.MATCHED_DRUG_NAMES_SQL),
