@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sigframe import schema as S
+from sigframe.session import shared_dir
 
 # Tokens read as missing values in numeric columns of the metadata files.
 NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A")
@@ -66,15 +67,20 @@ def with_line_positions(df: DataFrame, name: str = "line_no") -> DataFrame:
     ``df`` must be a file scan with no operator in between, so that each
     task reads whole splits in file order. Positions count the records the
     source yields (the text source yields every physical line, blank ones
-    included). One small aggregate per split and a join on the split; no
-    file passes through a single task.
+    included). One reading of the files (checkpointed), one small aggregate
+    per split and a join on the split; no file passes through a single task.
     """
+    shared_dir(df.sparkSession)
+    # Spark sizes file splits from the cluster's parallelism when a scan
+    # runs, so two scans of one file may cut it differently. The tagged
+    # lines are checkpointed to the shared folder once; the per-split counts
+    # and the rows they apply to both come from that one reading.
     tagged = df.select(
         "*",
         F.input_file_name().alias("_file"),
         F.input_file_block_start().alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
-    )
+    ).checkpoint(eager=True)
     splits = tagged.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
