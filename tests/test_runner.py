@@ -35,3 +35,30 @@ def test_runner_refuses_unknown_jobs_and_missing_arguments(spark, data_root):
     with pytest.raises(ValueError):
         run.run(spark, "no_such_job", os.path.join(data_root, "sf0.001"))
     assert run.main(["signature_statistics"]) == 2
+
+
+def test_filter_cli_parquet_and_tsv(spark, data_root, scratch, capsys):
+    from sigframe.operators import filters
+    from sigframe.plans import cli
+    from sigframe.sources import tables
+
+    table = os.path.join(data_root, "sf0.001", "sig_info.parquet")
+    sigs = tables.read_signature_info(spark, table)
+    cells = [r.cell_id for r in sigs.groupBy("cell_id").count().orderBy("count", ascending=False).limit(2).collect()]
+    out = os.path.join(scratch, "out")
+    assert cli.main(["--input", table, "--output", out, "--cells", *cells, "--doses", "10", "0.37"]) == 0
+    printed = capsys.readouterr().out
+    assert "input:" in printed and "dose:" in printed
+    want = filters.filter_signatures(sigs, cells=cells, doses=[10.0, 0.37])
+    assert sorted(r.sig_id for r in spark.read.parquet(out).collect()) == sorted(r.sig_id for r in want.collect())
+
+    # The same rows from a tab-separated copy of the table.
+    tsv = os.path.join(scratch, "sig_info.tsv")
+    with open(tsv, "w") as fh:
+        columns = [c for c in sigs.columns if c != "line_no"]
+        fh.write("\t".join(columns) + "\n")
+        for r in sigs.orderBy("line_no").collect():
+            fh.write("\t".join("" if r[c] is None else str(r[c]) for c in columns) + "\n")
+    out_tsv = os.path.join(scratch, "out_tsv")
+    assert cli.main(["--input", tsv, "--tsv", "--output", out_tsv, "--cells", *cells, "--doses", "10", "0.37"]) == 0
+    assert sorted(r.sig_id for r in spark.read.parquet(out_tsv).collect()) == sorted(r.sig_id for r in want.collect())
