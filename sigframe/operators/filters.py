@@ -188,7 +188,8 @@ def dose_unit_rule(level: int, pert_type: str = COMPOUND_TYPE, compound_type: st
         return F.lit(True)
     unit = F.col("pert_dose_unit")
     if level == 3:
-        return F.coalesce(unit == F.lit(MICROMOLAR), F.lit(False))
+        # Never null, and unlike coalesce(...) pushed into the Parquet scan.
+        return unit.isNotNull() & (unit == F.lit(MICROMOLAR))
     if level == 5:
         return unit.isNull() | (unit != F.lit(SENTINEL))
     raise ValueError("level must be 3 or 5")
