@@ -19,8 +19,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sigframe.functions.membership import key_match
+from sigframe.functions.membership import is_numeric, key_match
 from sigframe.operators.ordering import with_position
 from sigframe.schema import DEFAULT_ROLES, Roles
 
@@ -155,6 +156,21 @@ def frequency_ranking(df: DataFrame, role: str, roles: Roles = DEFAULT_ROLES) ->
     )
 
 
+def _as_text(df: DataFrame, column: str) -> Column:
+    """Text form of a role value; -0.0 is folded into 0.0 so text groups as the numbers do."""
+    c = F.col(column)
+    if isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType)):
+        c = F.when(c == F.lit(0.0), F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
+def _as_number(df: DataFrame, column: str) -> Column:
+    """Numeric sort key of a role value (null for text roles)."""
+    if is_numeric(df.schema[column].dataType):
+        return F.col(column).cast("double")
+    return F.lit(None).cast("double")
+
+
 def most_frequent(
     df: DataFrame,
     n: int = 3,
@@ -163,32 +179,38 @@ def most_frequent(
 ) -> DataFrame:
     """Top-``n`` values per role as ``(role, rank, value, n_rows)``; rank 1 is the most frequent.
 
-    One bounded top-k per role, unioned. ``n <= 0`` gives no rows; ``n``
-    above the number of distinct values gives them all.
+    One scan: each row gives one ``(role, value)`` pair per role, one
+    partial+final aggregate counts them, and a row-number filter per role
+    keeps the top ``n``. Spark plans that filter as a group limit applied
+    inside each task before the shuffle, so only ``n`` rows per role and
+    task move. ``n <= 0`` gives no rows; ``n`` above the number of distinct
+    values gives them all.
     """
-    parts = []
-    for role in role_list:
-        column = roles.column(role)
-        freq = value_frequencies(df, column, roles.order).orderBy(*frequency_order()).limit(max(n, 0))
-        parts.append(
-            freq.select(
-                F.lit(role).alias("role"),
-                F.col("value").cast("string").alias("value"),
-                F.col("n_rows").cast("long").alias("n_rows"),
-                F.col("first_pos"),
-                F.col("value").alias("_v"),
-            ).withColumn(
-                "rank",
-                # At most n rows per role, already reduced by the top-k.
-                F.row_number()
-                .over(Window.orderBy(F.col("n_rows").desc(), F.col("first_pos").asc_nulls_last(), F.col("_v").asc_nulls_first()))
-                .cast("int"),
-            )
+    if n <= 0:
+        return df.sparkSession.createDataFrame([], "role string, rank int, value string, n_rows bigint")
+    order = F.col(roles.order) if roles.order and roles.order in df.columns else F.lit(None).cast("long")
+    pairs = [
+        F.struct(
+            F.lit(role).alias("role"),
+            _as_text(df, roles.column(role)).alias("value"),
+            _as_number(df, roles.column(role)).alias("number"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("role", "rank", "value", "n_rows")
+        for role in role_list
+    ]
+    exploded = df.select(F.inline(F.array(*pairs)), order.alias("_order"))
+    freq = exploded.groupBy("role", "value").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("_order").alias("first_pos"), F.min("number").alias("number")
+    )
+    by_role = Window.partitionBy("role").orderBy(
+        F.col("n_rows").desc(),
+        F.col("first_pos").asc_nulls_last(),
+        F.col("number").asc_nulls_first(),
+        F.col("value").asc_nulls_first(),
+    )
+    ranked = freq.withColumn("rank", F.row_number().over(by_role)).filter(F.col("rank") <= F.lit(n))
+    return ranked.select(
+        "role", F.col("rank").cast("int").alias("rank"), "value", F.col("n_rows").cast("long").alias("n_rows")
+    )
 
 
 def top_compounds_in_top_cell(df: DataFrame, n: int = 3, roles: Roles = DEFAULT_ROLES) -> DataFrame:

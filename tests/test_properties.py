@@ -146,3 +146,27 @@ def test_long_lists_are_joined_with_the_same_result(spark, monkeypatch, data, ce
     # Beyond the broadcast limit the value table is joined by a shuffle.
     monkeypatch.setattr(filters, "MAX_BROADCAST_VALUES", 0)
     assert kept(filters.filter_signatures(df, cells=cell_list, doses=dose_list)) == literal
+
+
+signed_doses = st.one_of(st.sampled_from([0.0, -0.0, 10.0, 0.37, -666.0]), st.just(float("nan")), st.none())
+
+
+@SETTINGS
+@given(data=st.lists(st.tuples(cells, signed_doses), min_size=1, max_size=30), n=st.integers(0, 4))
+def test_most_frequent_report_matches_counting(spark, data, n):
+    def key(value):
+        if isinstance(value, float):
+            return "NaN" if math.isnan(value) else str(0.0 if value == 0 else value)
+        return value
+
+    want = set()
+    for role, pick in (("cell", 0), ("dose", 1)):
+        values = [key(row[pick]) for row in data]
+        counts = Counter(values)
+        first = {}
+        for i, v in enumerate(values):
+            first.setdefault(v, i)
+        order = sorted(counts, key=lambda v: (-counts[v], first[v]))
+        want |= {(role, rank, v, counts[v]) for rank, v in enumerate(order[:n], start=1)}
+    report = frequency.most_frequent(frame(spark, data), n, role_list=("cell", "dose"))
+    assert {tuple(r) for r in report.collect()} == want
