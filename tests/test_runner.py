@@ -62,3 +62,17 @@ def test_filter_cli_parquet_and_tsv(spark, data_root, scratch, capsys):
     out_tsv = os.path.join(scratch, "out_tsv")
     assert cli.main(["--input", tsv, "--tsv", "--output", out_tsv, "--cells", *cells, "--doses", "10", "0.37"]) == 0
     assert sorted(r.sig_id for r in spark.read.parquet(out_tsv).collect()) == sorted(r.sig_id for r in want.collect())
+
+
+def test_runner_lists_every_ready_made_job():
+    import inspect
+
+    from sigframe.plans import assembly_jobs, catalog_jobs, load_jobs, signature_jobs, stream_jobs
+
+    jobs = set()
+    for module in (assembly_jobs, catalog_jobs, load_jobs, signature_jobs, stream_jobs):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
+                jobs.add(name)
+    assert jobs == set(run.JOBS)
