@@ -97,3 +97,22 @@ def test_job_matches_sql(spark, data_root, name, folder):
     got = rows_of_spark(job(spark, data_dir))
     expected = rows_of_sql(duck(data_dir), sql)
     assert got == expected, diff(got, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_wide_export_equals_assembled_profiles(spark, data_root, folder):
+    from collections import Counter
+
+    from compare import norm
+
+    data_dir = os.path.join(data_root, folder)
+    wide = aj.export_wide(spark, data_dir)
+    n_genes = len(wide.columns) - 4
+    assert wide.columns[n_genes:] == ["cell_lines", "compounds", "doses", "times"]
+    got = Counter(norm(tuple(r)) for r in wide.collect())
+    rows = duck(data_dir).execute(
+        f"SELECT profile, cell_id, pert_id, pert_dose, pert_time FROM ({aj.WRITE_SIGNATURE_DATASET_SQL})"
+    ).fetchall()
+    expected = Counter(norm(tuple(p) + (c, k, d, t)) for p, c, k, d, t in rows)
+    assert all(len(p) == n_genes for p, *_ in rows)
+    assert got == expected, diff(got, expected)
