@@ -108,6 +108,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "stream_signature_statistics": st.stream_signature_statistics,
     "stream_dose_unit_counts": st.stream_dose_unit_counts,
     "stream_augment_dose_time": st.stream_augment_dose_time,
+    "store_matrix_by_plate": st.store_matrix_by_plate,
 }
 
 

@@ -56,16 +56,43 @@ def stream_build_signatures(
     landmarks: bool = True,
     out_path: str | None = None,
     checkpoint: str | None = None,
+    matrix_by_plate: str | None = None,
 ) -> DataFrame:
-    """Level-3 assembly of arriving sample metadata against the stored matrix."""
+    """Level-3 assembly of arriving sample metadata against the stored matrix.
+
+    By default each micro-batch joins the level-3 table of ``data_dir`` as
+    it is (a stream-static join, which reads the whole matrix per batch).
+    With ``matrix_by_plate``, the path of a copy made by
+    ``store_matrix_by_plate``, each batch reads only its plates' buckets:
+    the layout for a long-running stream of small batches.
+    """
     out_path, checkpoint = _folders(spark, "stream-build", out_path, checkpoint)
     stream = streams.read_stream(spark, table_path(data_dir, "inst_info"), S.SAMPLE_INFO)
+    genes = data.gene_info(spark, data_dir)
+    if matrix_by_plate is not None:
+        streams.stream_build_signatures_by_plate(stream, matrix_by_plate, genes, out_path, checkpoint, pert_type, landmarks)
+        if not table_exists(spark, out_path):
+            return spark.createDataFrame([], streams.PLATE_SIGNATURES).select(*LEVEL3_COLUMNS)
+        return streams.read_plate_signatures(spark, out_path).select(*LEVEL3_COLUMNS)
     streams.stream_build_signatures(
-        stream, data.matrix_level3(spark, data_dir), data.gene_info(spark, data_dir), out_path, checkpoint, pert_type, landmarks
+        stream, data.matrix_level3(spark, data_dir), genes, out_path, checkpoint, pert_type, landmarks
     )
     return read_signatures(spark, out_path, key="sample_id").select(*LEVEL3_COLUMNS)
 
 
+def store_matrix_by_plate(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, n_buckets: int = streams.PLATE_BUCKETS
+) -> DataFrame:
+    """Store the level-3 matrix by plate bucket for plate-pruned streaming; return the stored rows.
+
+    A layout job, run once per matrix: ``stream_build_signatures`` given the
+    path then reads only the buckets of each batch's plates.
+    """
+    out_path = out_path or f"{run_folder(spark, 'matrix-by-plate')}/matrix"
+    streams.write_matrix_by_plate(data.matrix_level3(spark, data_dir), out_path, n_buckets=n_buckets)
+    return streams.read_matrix_by_plate(spark, out_path)[0]
+
+
 def stream_signature_statistics(
     spark: SparkSession, data_dir: str, out_path: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:

@@ -105,23 +105,58 @@ def plate_of(sample_id: str | Column) -> Column:
     return F.substring_index(col, ":", 1)
 
 
-def write_matrix_by_plate(matrix: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Store an expression matrix partitioned by plate, for plate-pruned lookups.
+# Hash buckets of plates in a stored matrix. The number of partition folders
+# stays bounded whatever the number of plates, and a micro-batch carrying a
+# few plates reads a few buckets (about that share of the matrix).
+PLATE_BUCKETS = 1024
 
-    Rows are rebalanced by plate before the write, so each plate folder gets
-    a few files and a large plate is split across tasks.
+
+def plate_bucket(sample_id: str | Column, n_buckets: int) -> Column:
+    """Bucket of a sample's plate: ``pmod(xxhash64(plate), n_buckets)``."""
+    return F.pmod(F.xxhash64(plate_of(sample_id)), F.lit(n_buckets)).cast("int")
+
+
+PLATE_MATRIX = T.StructType(
+    [*S.MATRIX.fields, T.StructField("plate_buckets", T.IntegerType(), True), T.StructField("plate_bucket", T.IntegerType(), True)]
+)
+
+
+def write_matrix_by_plate(matrix: DataFrame, path: str, mode: str = "errorifexists", n_buckets: int = PLATE_BUCKETS) -> None:
+    """Store an expression matrix partitioned by plate bucket, for plate-pruned lookups.
+
+    Every row also carries ``plate_buckets`` (the bucket count, constant, so
+    the layout describes itself to its readers). Rows are rebalanced by
+    bucket before the write, so each folder gets a few files and a large
+    bucket is split across tasks.
     """
+    if n_buckets < 1:
+        raise ValueError("n_buckets must be at least 1")
     (
-        matrix.withColumn("plate", plate_of("sample_id"))
-        .hint("rebalance", "plate")
+        matrix.select("sample_id", "profile")
+        .withColumn("plate_buckets", F.lit(n_buckets).cast("int"))
+        .withColumn("plate_bucket", plate_bucket("sample_id", n_buckets))
+        .hint("rebalance", "plate_bucket")
         .write.mode(mode)
-        .partitionBy("plate")
+        .partitionBy("plate_bucket")
         .parquet(path)
     )
 
 
-# Plates per micro-batch up to which the matrix read is pruned by a literal list.
-MAX_BATCH_PLATES = 10_000
+def read_matrix_by_plate(spark: SparkSession, path: str) -> tuple[DataFrame, int | None]:
+    """``(matrix, n_buckets)`` of a matrix stored by ``write_matrix_by_plate``; no count when empty."""
+    stored = spark.read.schema(PLATE_MATRIX).option("basePath", path).parquet(path)
+    first = stored.select("plate_buckets").limit(1).collect()
+    return stored, (first[0][0] if first else None)
+
+
+def matrix_for_samples(stored: DataFrame, n_buckets: int, sample_ids: DataFrame, column: str = "inst_id") -> DataFrame:
+    """Rows of the stored matrix in the plate buckets of ``sample_ids``; a partition-pruned read.
+
+    The bucket list has at most ``n_buckets`` values, so it is collected and
+    applied as a literal partition filter.
+    """
+    buckets = [r[0] for r in sample_ids.select(plate_bucket(column, n_buckets)).distinct().collect()]
+    return stored.filter(F.col("plate_bucket").isin(buckets)).select("sample_id", "profile")
 
 
 def stream_build_signatures_by_plate(
@@ -133,33 +168,29 @@ def stream_build_signatures_by_plate(
     pert_type: str = COMPOUND_TYPE,
     landmarks: bool = True,
 ) -> None:
-    """Level-3 assembly of arriving samples against a plate-partitioned matrix.
-
-    Each micro-batch lists the plates of its kept samples (a bounded list:
-    a batch carries a few plates' metadata) and reads only those plate
-    folders of the matrix, so the matrix is never scanned whole. Output is
-    written under ``cell_id`` and then batch-id partitions with dynamic
-    overwrite: a batch replayed after a restart replaces exactly its own
-    files, so rows are neither lost nor repeated.
+    """Level-3 assembly of arriving samples against a matrix stored by plate bucket.
+
+    Each micro-batch lists the plate buckets of its kept samples and reads
+    only those folders of the matrix, so the matrix is never scanned whole
+    while batches carry a few plates each. Output is written under
+    ``cell_id`` and then batch-id partitions with dynamic overwrite: a batch
+    replayed after a restart replaces exactly its own files, so rows are
+    neither lost nor repeated.
     """
     spark = stream.sparkSession
     positions = landmark_positions(genes) if landmarks else None
-    matrix_schema = T.StructType([*S.MATRIX.fields, T.StructField("plate", T.StringType(), True)])
+    _, n_buckets = read_matrix_by_plate(spark, matrix_path)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        # The kept rows are used twice (plate list, join): keep them for the batch.
+        if n_buckets is None:
+            return
+        # The kept rows are used twice (bucket list, join): keep them for the batch.
         kept = batch.filter((F.col("pert_type") == F.lit(pert_type)) & dose_unit_rule(3, pert_type)).select(
             "inst_id", *SIGNATURE_META
         ).persist()
-        plates = [r[0] for r in kept.select(plate_of("inst_id")).distinct().limit(MAX_BATCH_PLATES + 1).collect()]
-        if not plates:
-            kept.unpersist()
-            return
-        mat = spark.read.schema(matrix_schema).option("basePath", matrix_path).parquet(matrix_path)
-        if len(plates) <= MAX_BATCH_PLATES:
-            # A batch carrying more plates than this reads the matrix unpruned.
-            mat = mat.filter(F.col("plate").isin(plates))
-        mat = mat.select("sample_id", "profile")
+        # Listed again for every batch, so plates stored since the start are seen.
+        stored = spark.read.schema(PLATE_MATRIX).option("basePath", matrix_path).parquet(matrix_path)
+        mat = matrix_for_samples(stored, n_buckets, kept)
         if positions is not None:
             mat = mat.withColumn("profile", take_positions("profile", positions))
         joined = kept.join(mat, kept["inst_id"] == mat["sample_id"], "inner").select(
@@ -176,12 +207,17 @@ def stream_build_signatures_by_plate(
     run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch))
 
 
+# Rows written by ``stream_build_signatures_by_plate``.
+PLATE_SIGNATURES = T.StructType(
+    [T.StructField("sample_id", S.STR, True)]
+    + [f for f in S.SAMPLE_INFO.fields if f.name in SIGNATURE_META]
+    + [T.StructField("profile", S.PROFILE, True), T.StructField("batch_id", T.LongType(), True)]
+)
+
+
 def read_plate_signatures(spark: SparkSession, out_path: str) -> DataFrame:
     """Signature rows written by ``stream_build_signatures_by_plate`` (batch id dropped)."""
-    fields = [T.StructField("sample_id", S.STR, True)] + [
-        f for f in S.SAMPLE_INFO.fields if f.name in SIGNATURE_META
-    ] + [T.StructField("profile", S.PROFILE, True), T.StructField("batch_id", T.LongType(), True)]
-    table = spark.read.schema(T.StructType(fields)).option("basePath", out_path).parquet(out_path)
+    table = spark.read.schema(PLATE_SIGNATURES).option("basePath", out_path).parquet(out_path)
     return table.select("sample_id", *SIGNATURE_META, "profile")
 
 

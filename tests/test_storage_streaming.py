@@ -260,6 +260,40 @@ def test_signature_dataset_rerun_replaces(spark, data_root, scratch):
     assert again.select("sig_id").distinct().count() == first
 
 
+def test_stream_job_with_plate_layout_matches_sql(spark, data_root, scratch):
+    from compare import duck, rows_of_spark, rows_of_sql
+    from sigframe.plans import assembly_jobs, stream_jobs
+
+    data_dir = os.path.join(data_root, "odd")
+    matrix_path = os.path.join(scratch, "matrix")
+    stored = stream_jobs.store_matrix_by_plate(spark, data_dir, matrix_path, n_buckets=32)
+    assert stored.count() == spark.read.parquet(os.path.join(data_dir, "expression_l3.parquet")).count()
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    got = stream_jobs.stream_build_signatures(spark, data_dir, out_path=out, checkpoint=ckpt, matrix_by_plate=matrix_path)
+    assert rows_of_spark(got) == rows_of_sql(duck(data_dir), assembly_jobs.BUILD_SIGNATURES_LEVEL3_SQL)
+
+
+def test_plate_buckets_prune_the_matrix_read(spark, data_root, scratch):
+    from sigframe.plans import data
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    matrix_path = os.path.join(scratch, "matrix")
+    streams.write_matrix_by_plate(data.matrix_level3(spark, data_dir), matrix_path, n_buckets=16)
+    stored, n_buckets = streams.read_matrix_by_plate(spark, matrix_path)
+    assert n_buckets == 16
+    assert len([d for d in os.listdir(matrix_path) if d.startswith("plate_bucket=")]) <= 16
+    samples = data.sample_info(spark, data_dir).orderBy("line_no").limit(3).select("inst_id")
+    wanted = {r.inst_id for r in samples.collect()}
+    pruned = streams.matrix_for_samples(stored, n_buckets, samples)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [plate_bucket" in plan
+    got = {r.sample_id for r in pruned.collect()}
+    full = {r.sample_id for r in data.matrix_level3(spark, data_dir).collect()}
+    # Every wanted sample that has a profile is in the pruned read, which is a small part of the matrix.
+    assert wanted & full <= got
+    assert len(got) < len(full)
+
+
 def test_plate_pruned_stream_assembly(spark, data_root, scratch):
     from compare import duck, rows_of_spark, rows_of_sql
     from sigframe.plans import assembly_jobs, data
