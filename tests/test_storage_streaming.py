@@ -47,6 +47,24 @@ def test_partitioned_round_trip_keeps_odd_cells(spark, scratch):
     assert back["b"].profile == [None, 2.0] and back["d"].profile is None and back["c"].profile == []
 
 
+def test_hot_cell_line_is_written_by_several_tasks(spark, scratch):
+    # One cell line holds most rows; with a small advisory size the
+    # rebalanced write splits it into several files instead of one task.
+    rows = [(f"s{i}", "HOT" if i % 10 else f"C{i % 7}", float(i), [float(i)] * 32) for i in range(3000)]
+    df = sig_rows(spark, rows).repartition(8)
+    path = os.path.join(scratch, "table")
+    conf = spark.conf
+    previous = conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    try:
+        sinks.write_signatures(df, path)
+    finally:
+        conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    hot = [f for f in os.listdir(os.path.join(path, "cell_id=HOT")) if f.endswith(".parquet")]
+    assert len(hot) > 1
+    assert sinks.read_signatures(spark, path).count() == 3000
+
+
 def test_upsert_replaces_by_key_and_is_idempotent(spark, scratch):
     table = os.path.join(scratch, "table")
     first = sig_rows(spark, [("a", "X", 1.0, [1.0]), ("b", "X", 2.0, [2.0]), ("c", "Y", 3.0, [3.0])])
