@@ -10,7 +10,8 @@ keyword argument; its value is read as JSON when it parses (numbers, lists
 such as ``'["MCF7","A375"]'``, ``null``) and as text otherwise. The result
 is written as Parquet to ``--output`` (``--partition-by`` names a column to
 partition by), or its first rows are printed with ``--show`` (a bounded
-preview; only those rows reach the driver). ``--list`` prints the jobs.
+preview; only those rows reach the driver). ``--list`` prints the jobs
+with their purpose.
 """
 
 from __future__ import annotations
@@ -147,7 +148,9 @@ def run(spark: SparkSession, job: str, data_dir: str, params: dict | None = None
 def main(argv: Sequence[str] | None = None) -> int:
     args = parse_args(argv)
     if args.list:
-        print("\n".join(sorted(JOBS)))
+        for name in sorted(JOBS):
+            doc = (JOBS[name].__doc__ or "").strip().splitlines()
+            print(f"{name}: {doc[0] if doc else ''}")
         return 0
     if not args.job or not args.data_dir or (args.output is None) == (args.show is None):
         print("give JOB, --data-dir and exactly one of --output or --show", file=sys.stderr)
