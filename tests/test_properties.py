@@ -170,3 +170,26 @@ def test_most_frequent_report_matches_counting(spark, data, n):
         want |= {(role, rank, v, counts[v]) for rank, v in enumerate(order[:n], start=1)}
     report = frequency.most_frequent(frame(spark, data), n, role_list=("cell", "dose"))
     assert {tuple(r) for r in report.collect()} == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    lines=st.lists(st.text(alphabet="ab \té", max_size=40), min_size=1, max_size=300),
+    split_bytes=st.integers(64, 4096),
+)
+def test_line_positions_follow_the_file(spark, tmp_path_factory, lines, split_bytes):
+    import os
+
+    from sigframe.sources import text_files
+
+    # Made-up text lines, blank ones included, read in splits of random size.
+    path = os.path.join(str(tmp_path_factory.mktemp("lines")), "f.txt")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        got = text_files.with_line_positions(spark.read.text(path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted((r.line_no, r.value) for r in got) == list(enumerate(lines))
