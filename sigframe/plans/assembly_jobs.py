@@ -278,6 +278,50 @@ GROUP BY s.cell_id
 """
 
 
+def cell_mean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell line: signatures and mean landmark profile over its default level-5 signatures.
+
+    A baseline for centring signatures by cell line. A cell line holds a
+    large share of the rows; the sums are combined map-side.
+    """
+    return _group_mean_profiles(spark, data_dir, ["cell_id"])
+
+
+def condition_mean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per condition (cell line, compound, dose, time): signatures and mean landmark profile.
+
+    Collapses the signatures that share one experimental condition into one
+    profile, for dose-response and time-course views.
+    """
+    return _group_mean_profiles(spark, data_dir, ["cell_id", "pert_id", "pert_dose", "pert_time"])
+
+
+def _group_mean_profiles(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
+    positions = assemble.landmark_positions(data.gene_info(spark, data_dir))
+    sigs = _level5(spark, data_dir, filters.COMPOUND_TYPE, True, None, positions)
+    return consensus.mean_profiles(sigs, keys, len(positions), count_name="n_signatures")
+
+
+def _group_mean_sql(keys: list[str]) -> str:
+    cols = ", ".join(keys)
+    on = " AND ".join(f"v.{k} IS NOT DISTINCT FROM c.{k}" for k in keys)
+    return f"""
+WITH lm AS (SELECT gene_idx, row_number() OVER (ORDER BY gene_idx) AS pos FROM gene_info WHERE is_lm = '1'),
+     s AS (SELECT m.*, e.profile FROM ({_LEVEL5_META}) m JOIN expression_l5 e ON e.sample_id = m.sig_id),
+     counts AS (SELECT {cols}, count(*) AS n_signatures FROM s GROUP BY {cols}),
+     vals AS (SELECT {", ".join("s." + k for k in keys)}, lm.pos,
+                     avg(s.profile[lm.gene_idx + 1]) FILTER (WHERE s.profile[lm.gene_idx + 1] IS NOT NULL
+                                                        AND NOT isnan(s.profile[lm.gene_idx + 1])) AS v
+              FROM s, lm GROUP BY {", ".join("s." + k for k in keys)}, lm.pos)
+SELECT {", ".join("c." + k for k in keys)}, c.n_signatures, list(v.v ORDER BY v.pos) AS profile
+FROM counts c JOIN vals v ON {on} GROUP BY {", ".join("c." + k for k in keys)}, c.n_signatures
+"""
+
+
+CELL_MEAN_PROFILES_SQL = _group_mean_sql(["cell_id"])
+CONDITION_MEAN_PROFILES_SQL = _group_mean_sql(["cell_id", "pert_id", "pert_dose", "pert_time"])
+
+
 def plate_summary(spark: SparkSession, data_dir: str, pert_type: str = filters.COMPOUND_TYPE) -> DataFrame:
     """Per plate: samples, cell lines, compound samples and samples with a level-3 profile."""
     return stats.plate_summary(data.sample_info(spark, data_dir), data.matrix_level3(spark, data_dir), pert_type)

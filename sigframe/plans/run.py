@@ -87,6 +87,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "plate_summary": aj.plate_summary,
     "compound_mean_profiles": aj.compound_mean_profiles,
     "touchstone_cell_coverage": aj.touchstone_cell_coverage,
+    "cell_mean_profiles": aj.cell_mean_profiles,
+    "condition_mean_profiles": aj.condition_mean_profiles,
     "level3_signature_statistics": aj.level3_signature_statistics,
     "assembly_report": aj.assembly_report,
     "touchstone_signature_profiles": aj.touchstone_signature_profiles,

@@ -35,6 +35,8 @@ PAIRS = {
     "plate_summary": (aj.plate_summary, aj.PLATE_SUMMARY_SQL),
     "compound_mean_profiles": (aj.compound_mean_profiles, aj.COMPOUND_MEAN_PROFILES_SQL),
     "touchstone_cell_coverage": (aj.touchstone_cell_coverage, aj.TOUCHSTONE_CELL_COVERAGE_SQL),
+    "cell_mean_profiles": (aj.cell_mean_profiles, aj.CELL_MEAN_PROFILES_SQL),
+    "condition_mean_profiles": (aj.condition_mean_profiles, aj.CONDITION_MEAN_PROFILES_SQL),
     "drug_target_tokens": (cj.drug_target_tokens, cj.DRUG_TARGET_TOKENS_SQL),
     "drugs_for_perturbations": (cj.drugs_for_perturbations, cj.DRUGS_FOR_PERTURBATIONS_SQL),
     "matched_drug_names": (cj.matched_drug_names, cj.MATCHED_DRUG_NAMES_SQL),
