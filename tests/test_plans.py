@@ -55,7 +55,8 @@ def test_frequency_report_limits_each_role_before_the_shuffle(spark, data_dir):
 
 
 def test_mean_profiles_sum_map_side_without_gathering(spark, data_dir):
-    for df in (aj.compound_mean_profiles(spark, data_dir), aj.replicate_consensus_profiles(spark, data_dir)):
+    jobs = (aj.compound_mean_profiles, aj.cell_mean_profiles, aj.condition_mean_profiles, aj.replicate_consensus_profiles)
+    for df in (job(spark, data_dir) for job in jobs):
         plan = plan_of(df)
         assert "partial_aggregate_metrics" in plan
         assert "collect_list" not in plan and "Generate" not in plan.split("ObjectHashAggregate")[0]
