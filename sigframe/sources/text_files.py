@@ -31,22 +31,27 @@ NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A")
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType, na_tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
-    """Read a TSV file with a header line using ``schema`` (columns by header name).
-
-    Numbers are parsed after the missing-value tokens become null; a token
-    that is neither a number nor missing makes the row fail loudly.
+    """Read a TSV file with a header line, keeping the columns of ``schema`` by header name.
+
+    Source files carry more columns than the operators use, in any order:
+    the header names the columns, every column is read as text, and only the
+    schema's columns are selected (the CSV reader then parses only those).
+    A schema column missing from the header fails. Numbers are parsed after
+    the missing-value tokens become null; a token that is neither a number
+    nor missing makes the row fail loudly.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     raw = (
         spark.read.option("sep", "\t")
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
-        .option("enforceSchema", "false")
+        .option("inferSchema", "false")
         .option("mode", "FAILFAST")
-        .schema(text_schema)
         .csv(path)
     )
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path}: header lacks columns {missing}")
     cols = []
     for f in schema.fields:
         c = F.col(f.name)

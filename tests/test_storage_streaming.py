@@ -188,6 +188,22 @@ def test_gene_tsv_positions_feed_the_assembly(spark, scratch):
     assert positions == [i for i in range(50) if i % 3 == 0]
 
 
+def test_tsv_reader_takes_columns_by_header_name(spark, scratch):
+    # A made-up perturbation file with extra columns in another order.
+    path = os.path.join(scratch, "perts.tsv")
+    with open(path, "w") as fh:
+        fh.write("pert_iname\tnote\tpert_id\tpert_type\tis_touchstone\tcanonical_smiles\tinchi_key\n")
+        fh.write("name1\tx\tBRD-1\ttrt_cp\t1\tC\tK1\n")
+        fh.write("name2\ty\tBRD-2\ttrt_sh\tNA\t-666\tK2\n")
+    rows = [tuple(r) for r in text_files.read_pert_info_tsv(spark, path).orderBy("line_no").collect()]
+    assert rows == [("BRD-1", "name1", "trt_cp", 1, "C", 0), ("BRD-2", "name2", "trt_sh", None, "-666", 1)]
+    short = os.path.join(scratch, "short.tsv")
+    with open(short, "w") as fh:
+        fh.write("pert_id\tpert_iname\nBRD-1\tname1\n")
+    with pytest.raises(ValueError, match="lacks columns"):
+        text_files.read_pert_info_tsv(spark, short)
+
+
 def test_tsv_reader_keeps_sentinel_text(spark, scratch):
     # A made-up sample file with the text sentinel and missing-value tokens.
     header = "inst_id\trna_plate\tcell_id\tpert_id\tpert_iname\tpert_type\tpert_dose\tpert_dose_unit\tpert_time\tpert_time_unit"
