@@ -17,9 +17,10 @@ size over split size) gives each split's offset within its file.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,19 +145,31 @@ def read_drug_file(
     Lines before the header are a preamble; blank lines count. Each data
     line keeps its 0-based physical position as ``line_no``. Lines are read
     by the text source in parallel splits; each line's raw bytes are decoded
-    with ``encoding``. Fields are tab-separated and may be quoted;
-    ``missing`` tokens become null; blank data lines are skipped.
+    with ``encoding``. Fields are tab-separated and may be quoted, and are
+    taken by header name (extra columns and any order are accepted; a
+    missing one fails); ``missing`` tokens become null; blank data lines are
+    skipped.
     """
     lines = with_line_positions(spark.read.text(path), "line_no").select(
         F.decode(F.col("value").cast("binary"), encoding).alias("line"), "line_no"
     )
+    # The header is one line: it is read on its own and parsed here.
+    found = lines.filter(F.col("line_no") == F.lit(header_line - 1)).select("line").first()
+    header = next(csv.reader([found[0] if found else ""], delimiter="\t", quotechar='"'), [])
+    absent = [f for f in DRUG_FIELDS if f not in header]
+    if absent:
+        raise ValueError(f"{path}: header on line {header_line} lacks columns {absent}")
     parsed = F.from_csv(
         F.col("line"),
-        ", ".join(f"{f} STRING" for f in DRUG_FIELDS),
+        ", ".join(f"`_c{i}` STRING" for i in range(len(header))),
         {"sep": "\t", "quote": '"', "escape": '"'},
     )
     body = lines.filter((F.col("line_no") >= header_line) & (F.length(F.trim("line")) > 0))
     rows = body.select(parsed.alias("r"), "line_no")
-    out = [F.col("r.pert_iname").alias("pert_iname")]
-    out += [F.when(~F.col(f"r.{f}").isin(*missing), F.col(f"r.{f}")).alias(f) for f in DRUG_FIELDS[1:]]
+
+    def field(name: str) -> Column:
+        return F.col(f"r._c{header.index(name)}")
+
+    out = [field("pert_iname").alias("pert_iname")]
+    out += [F.when(~field(f).isin(*missing), field(f)).alias(f) for f in DRUG_FIELDS[1:]]
     return rows.select(*out, "line_no")

@@ -204,6 +204,26 @@ def test_tsv_reader_takes_columns_by_header_name(spark, scratch):
         text_files.read_pert_info_tsv(spark, short)
 
 
+def test_drug_file_fields_by_header_name(spark, scratch):
+    # A made-up drug file whose header has an extra column and another order.
+    preamble = ["!comment line"] * 9
+    header = "target\tpert_iname\tnote\tmoa\tclinical_phase\tindication\tdisease_area"
+    body = ["T1|T2\tdrug a\tx\tkinase inhibitor\tPhase 1\tNA\tonco"]
+    path = os.path.join(scratch, "drugs.txt")
+    with open(path, "wb") as fh:
+        fh.write("\n".join(preamble + [header] + body).encode("latin-1"))
+    rows = [r.asDict() for r in text_files.read_drug_file(spark, path).collect()]
+    assert rows == [
+        {"pert_iname": "drug a", "clinical_phase": "Phase 1", "moa": "kinase inhibitor", "target": "T1|T2",
+         "disease_area": "onco", "indication": None, "line_no": 10}
+    ]
+    bad = os.path.join(scratch, "bad.txt")
+    with open(bad, "wb") as fh:
+        fh.write("\n".join(preamble + ["pert_iname\tmoa"] + ["a\tb"]).encode("latin-1"))
+    with pytest.raises(ValueError, match="lacks columns"):
+        text_files.read_drug_file(spark, bad)
+
+
 def test_tsv_reader_keeps_sentinel_text(spark, scratch):
     # A made-up sample file with the text sentinel and missing-value tokens.
     header = "inst_id\trna_plate\tcell_id\tpert_id\tpert_iname\tpert_type\tpert_dose\tpert_dose_unit\tpert_time\tpert_time_unit"
