@@ -7,12 +7,18 @@ when it is null, has fewer than two tokens, or its first token is not a number.
 
 Accepted numbers: decimal or exponent notation with an optional sign and
 single underscores between digits (``1_000``), or ``nan``, ``inf`` and
-``infinity`` in any case. Spark's own string-to-double cast is laxer (it takes
-``1d`` as 1.0), so tokens are validated by a pattern before the cast.
+``infinity`` in any case. Digits may be any Unicode decimal digits (``٣``,
+``３``), read as their values, as Python's ``float`` reads them. Spark's own
+string-to-double cast is laxer (it takes ``1d`` as 1.0), so tokens are
+validated by a pattern before the cast.
 """
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +40,23 @@ NUMBER_PATTERN = (
 )
 
 
+@lru_cache(maxsize=1)
+def decimal_digits() -> tuple[str, str]:
+    """Every Unicode decimal digit (category Nd) and, in the same order, its ASCII digit.
+
+    Built from the Unicode tables of the running Python, so the set is the
+    one its ``float`` accepts.
+    """
+    digits = [chr(c) for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Nd"]
+    return "".join(digits), "".join(str(unicodedata.decimal(d)) for d in digits)
+
+
+def ascii_digits(token: Column) -> Column:
+    """``token`` with every Unicode decimal digit replaced by its ASCII digit."""
+    source, target = decimal_digits()
+    return F.translate(token, source, target)
+
+
 def tokens(text: str | Column) -> Column:
     """Non-empty white-space separated tokens of ``text`` (null for null)."""
     col = F.col(text) if isinstance(text, str) else text
@@ -42,6 +65,7 @@ def tokens(text: str | Column) -> Column:
 
 def number_value(token: Column) -> Column:
     """Double value of a validated number token; null when it does not parse."""
+    token = ascii_digits(token)
     clean = F.regexp_replace(token, "_", "")
     lowered = F.lower(clean)
     special = (

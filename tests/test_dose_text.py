@@ -25,13 +25,12 @@ def plain_parse(text):
         value = float(toks[0])
     except ValueError:
         return None
-    if not toks[0].isascii():
-        return None
     return (value, toks[1])
 
 
 # Text forms, including made-up malformed ones: extra spaces, trailing
-# tokens, no unit, bad numbers, a no-break space, underscores, exponents.
+# tokens, no unit, bad numbers, a no-break space, underscores, exponents,
+# non-ASCII decimal digits and a superscript digit (not a decimal digit).
 CASES = [
     "10 um",
     "0.37 um",
@@ -68,6 +67,10 @@ CASES = [
     "2\u2009um",
     "4\x1cum",
     "5\u200bum",
+    "\u0663 um",
+    "\uff11\uff10 h",
+    "\u0661.\u0665e\u0662 um",
+    "\u00b3 um",
 ]
 
 
