@@ -183,7 +183,9 @@ def most_frequent(
     partial+final aggregate counts them, and a row-number filter per role
     keeps the top ``n``. Spark plans that filter as a group limit applied
     inside each task before the shuffle, so only ``n`` rows per role and
-    task move. ``n <= 0`` gives no rows; ``n`` above the number of distinct
+    task move (for ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``,
+    1,000 by default; above it each role's distinct values are ranked in one
+    task). ``n <= 0`` gives no rows; ``n`` above the number of distinct
     values gives them all.
     """
     if n <= 0:
