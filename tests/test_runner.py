@@ -76,3 +76,12 @@ def test_runner_lists_every_ready_made_job():
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
                 jobs.add(name)
     assert jobs == set(run.JOBS)
+
+
+def test_runner_previews_rows(spark, data_root, capsys):
+    data_dir = os.path.join(data_root, "sf0.001")
+    assert run.main(["signature_statistics", "--data-dir", data_dir, "--show", "5"]) == 0
+    printed = capsys.readouterr().out
+    assert "n_rows" in printed and "n_cells" in printed
+    # --output and --show together are refused.
+    assert run.main(["signature_statistics", "--data-dir", data_dir, "--show", "5", "--output", "/nowhere"]) == 2
