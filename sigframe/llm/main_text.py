@@ -198,10 +198,11 @@ def main_text(source: Column, weights: dict[str, float] = WEIGHTS) -> Column:
 
 
 def sample_weights(pages: DataFrame, source: str = "html", sample: int = 500) -> dict[str, float]:
-    """Weights from at most ``sample`` pages that mark an article, chosen by a hash of their html."""
-    marked = pages.select(source).where(F.col(source).rlike("(?i)<(article|main)[ >]"))
-    chosen = marked.orderBy(F.xxhash64(source), source).limit(sample)
-    return learn_weights(row[0] for row in chosen.collect())
+    """Weights from about ``sample`` pages, chosen by a hash of their html; those that mark no article teach nothing."""
+    share = min(1.0, sample / max(pages.count(), 1))
+    place = F.pmod(F.xxhash64(source), F.lit(1 << 30)) / float(1 << 30)
+    chosen = pages.select(source).where(place < share).where(F.col(source).rlike("(?i)<(article|main)[ >]"))
+    return learn_weights(row[0] for row in chosen.toLocalIterator())
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
