@@ -207,4 +207,6 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items: one row per document and item, with the edits between them."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     marked = mark_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return marked.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+    # A plain explode would first filter on the array, which searches every text twice.
+    found = marked.select("doc_id", F.explode_outer("leaks").alias("leak"))
+    return found.where("leak is not null").select("doc_id", "leak.*")
