@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigframe.llm.word_counts import count_words, word_places
 from sigframe.llm.word_hashes import hash_words, mix, text_slices
 from sigframe.session import table_path
 
-VOCABULARY = 1 << 16  # hashed words
 CLASSES = 64
 HIDDEN = 32
 OFFSETS = (-2, -1, 1, 2)
@@ -75,7 +75,7 @@ def word_classes(counts: np.ndarray) -> WordClasses:
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashed words of the rows, and where each row's words begin."""
     words = hash_words(data, offsets, lower=True)
-    return (words.hashes & np.uint64(VOCABULARY - 1)).astype(np.int64), words.first
+    return word_places(words.hashes), words.first
 
 
 def contexts(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -128,23 +128,6 @@ class Trainer:
         self.seen += len(target)
 
 
-def count_words(docs: DataFrame) -> np.ndarray:
-    """How often each hashed word occurs in all texts of the one-column frame."""
-
-    def count(batches):
-        total = np.zeros(VOCABULARY, np.int64)
-        for batch in batches:
-            for _, data, offsets in text_slices(batch.column(0)):
-                total += np.bincount(tokens(data, offsets)[0], minlength=VOCABULARY)
-        word = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(total[word])], names=["word", "n"])
-
-    out = np.zeros(VOCABULARY)
-    for word, n in docs.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n")).collect():
-        out[word] = n
-    return out
-
-
 def train(docs: DataFrame, classes: WordClasses, rounds: int = ROUNDS) -> Network:
     """Train on masked words of all texts of the one-column frame, a share of the texts in each round."""
     start = np.random.default_rng(7).normal(0, 0.1, len(OFFSETS) * (CLASSES + 1) * HIDDEN + HIDDEN * CLASSES + CLASSES)

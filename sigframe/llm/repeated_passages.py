@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document already has, with an FM-index per shard.
 
 Every window of ``length`` consecutive words is tied to one four-word run in
-it, its anchor, picked the same way wherever the window occurs. Stretches of
+it, its anchor, the one with the rarest words, picked the same way wherever the window occurs. Stretches of
 windows with one anchor that also occurs in another document are gathered by
 anchor, equal ones as one. Each shard of anchors indexes its stretches and
 searches all their windows backwards in the index; an interval of the index
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigframe.llm.fm_index import FMIndex, smallest_in
-from sigframe.llm.shingles import KeyFilter, common_shingles, is_among
-from sigframe.llm.word_hashes import hash_runs, hash_words, text_slices
+from sigframe.llm.shingles import KeyFilter, shingle_values, word_commonness
+from sigframe.llm.word_hashes import hash_words, text_slices
 from sigframe.session import shared_dir, table_path
 
 ANCHOR_WORDS = 4
@@ -42,9 +42,8 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int, common: np.nda
     none = np.zeros(0, np.int64)
     if len(words.hashes) < length:
         return words, none.view(np.uint64), none, none, none, none
-    runs = hash_runs(words.hashes, ANCHOR_WORDS)
-    order = runs >> np.uint64(1) | is_among(runs, common).astype(np.uint64) << np.uint64(63)
-    anchor = _window_minima(order, length - ANCHOR_WORDS + 1)
+    values = shingle_values(words.hashes, ANCHOR_WORDS, common)
+    anchor = _window_minima(values, length - ANCHOR_WORDS + 1)
     row = np.searchsorted(words.first, np.arange(len(anchor)), "right") - 1
     whole = np.arange(len(anchor)) + length <= words.first[row + 1]
     new = np.ones(len(anchor), bool)
@@ -96,7 +95,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).withColumn("row", F.xxhash64("id", "text"))
     keyed = docs.where("id is not null")
-    common = common_shingles(keyed, "text", ANCHOR_WORDS, lower=False)
+    common = word_commonness(keyed.select("text"), lower=False)
 
     def anchors(batches):
         for batch in batches:
@@ -109,6 +108,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     seen = keyed.select(F.col("id").cast("long").alias("id"), "text").mapInArrow(anchors, "anchor long, id long")
     shared = seen.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    shared = shared.select("anchor").checkpoint()
     wanted = KeyFilter(shared, "anchor")
 
     def gather(batches):
@@ -131,11 +131,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     schema = "anchor long, id long, row long, place int, tokens array<int>"
     found = keyed.select(F.col("id").cast("long").alias("id"), "row", "text").mapInArrow(gather, schema)
-    found = found.withColumn("stretch", F.xxhash64("anchor", "tokens")).checkpoint()
+    # Read twice, not stored: the words of all stretches take more room than finding them takes time.
+    found = found.withColumn("stretch", F.xxhash64("anchor", "tokens"))
     places = found.select("stretch", "id", "row", "place", (F.size("tokens") - (length - 1)).alias("windows"))
     distinct = found.groupBy("stretch").agg(F.min("id").alias("owner"), F.first("anchor").alias("anchor"), F.first("tokens").alias("tokens"))
-    n_words = found.agg(F.sum(F.size("tokens"))).first()[0] or 0
-    shards = n_words // SHARD_WORDS + 1
+    shards = shared.count() * 2 * length // SHARD_WORDS + 1
 
     def search(shard: pa.Table) -> pa.Table:
         shard = shard.combine_chunks()

@@ -2,7 +2,7 @@
 
 Documents with equal sets are merged first. Two sets with a high Jaccard
 similarity must share one of the first few shingles of each in any fixed
-order; such shared shingles tie documents into candidate groups. Within a
+order, here from rare to common words; such shared shingles tie documents into candidate groups. Within a
 group a signature tree holds OR-combined bitmaps and size ranges, and a dual
 traversal drops every pair of nodes whose largest possible overlap is too
 small. What is left is compared exactly. Groups larger than one task should
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigframe.llm.components import connected_components
-from sigframe.llm.shingles import KeyFilter, common_shingles, is_among, set_hash, shingle_sets
+from sigframe.llm.joins import join_measured
+from sigframe.llm.shingles import KeyFilter, set_hash, shingle_sets, word_commonness
 from sigframe.session import shared_dir, table_path
 
 # Shingles that one block of a candidate group holds, about 8 MB.
@@ -150,16 +151,15 @@ def shingle_components(
     spark = docs.sparkSession
     shared_dir(spark)
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    common = common_shingles(docs, "text", words)
+    common = word_commonness(docs.select("text"))
 
     def first_shingles(s: np.ndarray) -> np.ndarray:
-        """So many shingles, common ones last, that any similar set has one of its own first ones among them."""
-        late = is_among(s, common)
-        return np.concatenate([s[~late], s[late]])[: len(s) - -(-percent * len(s) // 100) + 1]
+        """So many of the rarest shingles that any similar set has one of its own rarest among them."""
+        return s[: len(s) - -(-percent * len(s) // 100) + 1]
 
     @F.arrow_udf("n_shingles long, set long")
     def summary(texts: pa.Array) -> pa.Array:
-        rows = [(len(s), set_hash(s)) for s in shingle_sets(texts, words)]
+        rows = [(len(s), set_hash(s)) for s in shingle_sets(texts, words, common)]
         n, h = np.array(rows, np.int64).reshape(-1, 2).T
         return pa.StructArray.from_arrays([pa.array(n), pa.array(h)], ["n_shingles", "set"])
 
@@ -173,7 +173,7 @@ def shingle_components(
         def emit(batches):
             for batch in batches:
                 keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-                for s in shingle_sets(batch.column(0), words):
+                for s in shingle_sets(batch.column(0), words, common):
                     first = first_shingles(s)
                     if wanted is not None:
                         first = first[wanted.holds(first)]
@@ -194,23 +194,24 @@ def shingle_components(
 
     members = groups.join(sets, "set").select("set", "group", "first", "n").checkpoint()
     chosen = KeyFilter(members, "first")
-    schema = pa.schema([("set", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+    schema = pa.schema([("first", pa.int64()), ("set", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
     def contents(batches):
         for batch in batches:
             ids = np.asarray(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False), np.int64)
-            batch = batch.filter(pa.array(chosen.holds(ids)))
-            found = list(shingle_sets(batch.column(1), words))
+            keep = chosen.holds(ids)
+            batch, ids = batch.filter(pa.array(keep)), ids[keep]
+            found = list(shingle_sets(batch.column(1), words, common))
             for k in range(0, len(found), 256):
                 part = found[k : k + 256]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([set_hash(s) for s in part], pa.int64()), pa.array([s.view(np.int64) for s in part], pa.list_(pa.int64()))],
-                    schema=schema,
-                )
+                names = pa.array([set_hash(s) for s in part], pa.int64())
+                lists = pa.array([s.view(np.int64) for s in part], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[k : k + 256]), names, lists], schema=schema)
 
     blocks = members.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     members = members.join(blocks, "group").withColumn("own", F.pmod("set", "blocks"))
-    full = docs.mapInArrow(contents, "set long, shingles array<long>").join(members, "set").dropDuplicates(["set"])
+    full = docs.mapInArrow(contents, "first long, set long, shingles array<long>")
+    full = join_measured(full, members, ["first", "set"], "inner")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     dealt = full.select("set", "group", "shingles", "own", other).select(
         "set", "group", "shingles", "own", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")
