@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document already has, with an FM-index per shard.
 
 Every window of ``length`` consecutive words is tied to one four-word run in
-it, its anchor, the one with the rarest words, picked the same way wherever the window occurs. Stretches of
+it, its anchor, not one of common words only if there is another, picked the same way wherever the window occurs. Stretches of
 windows with one anchor that also occurs in another document are gathered by
 anchor, equal ones as one. Each shard of anchors indexes its stretches and
 searches all their windows backwards in the index; an interval of the index
@@ -16,14 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigframe.llm.fm_index import FMIndex, smallest_in
-from sigframe.llm.shingles import KeyFilter, shingle_values, word_commonness
-from sigframe.llm.word_hashes import hash_words, text_slices
+from sigframe.llm.shingles import KeyFilter
+from sigframe.llm.word_counts import count_words, word_places
+from sigframe.llm.word_hashes import hash_runs, hash_words, text_slices
 from sigframe.session import shared_dir, table_path
 
 ANCHOR_WORDS = 4
 # Words per shard, on average, and per index; a larger shard gets several indexes.
 SHARD_WORDS = 1 << 19
 INDEX_WORDS = 1 << 21
+# Share of all words from which on a word is common.
+COMMON = 1e-4
+# Stands for all windows of a text.
+WHOLE = -1
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -42,8 +47,9 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int, common: np.nda
     none = np.zeros(0, np.int64)
     if len(words.hashes) < length:
         return words, none.view(np.uint64), none, none, none, none
-    values = shingle_values(words.hashes, ANCHOR_WORDS, common)
-    anchor = _window_minima(values, length - ANCHOR_WORDS + 1)
+    runs = hash_runs(words.hashes, ANCHOR_WORDS)
+    late = _window_minima(common[word_places(words.hashes)].astype(np.int8), ANCHOR_WORDS)
+    anchor = _window_minima(runs >> np.uint64(1) | late.astype(np.uint64) << np.uint64(63), length - ANCHOR_WORDS + 1)
     row = np.searchsorted(words.first, np.arange(len(anchor)), "right") - 1
     whole = np.arange(len(anchor)) + length <= words.first[row + 1]
     new = np.ones(len(anchor), bool)
@@ -95,24 +101,33 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).withColumn("row", F.xxhash64("id", "text"))
     keyed = docs.where("id is not null")
-    common = word_commonness(keyed.select("text"), lower=False)
+    counts = count_words(keyed.select("text"), lower=False)
+    common = counts > COMMON * counts.sum()
+    # All words of a copy go; only the first of equal texts is searched.
+    texts = keyed.select("id", "row", F.xxhash64("text").alias("content"), F.length("text").alias("size"))
+    first = texts.groupBy("content", "size").agg(F.min("id").alias("first")).checkpoint()
+    texts = texts.join(first, ["content", "size"])
+    searched = KeyFilter(texts.where("id = first"), "row")
+    copies = texts.where("id > first").select("row", F.array(F.lit(WHOLE)).alias("starts"))
 
     def anchors(batches):
         for batch in batches:
+            batch = batch.filter(pa.array(searched.holds(batch.column(1).to_numpy())))
             ids = batch.column(0).to_numpy()
-            for at, data, offsets in text_slices(batch.column(1)):
+            for at, data, offsets in text_slices(batch.column(2)):
                 _, anchor, row, _, _, _ = stretches(data, offsets, length, common)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor.view(np.int64)), pa.array(ids[at + row])], names=["anchor", "id"]
                 )
 
-    seen = keyed.select(F.col("id").cast("long").alias("id"), "text").mapInArrow(anchors, "anchor long, id long")
+    seen = keyed.select(F.col("id").cast("long").alias("id"), "row", "text").mapInArrow(anchors, "anchor long, id long")
     shared = seen.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     shared = shared.select("anchor").checkpoint()
     wanted = KeyFilter(shared, "anchor")
 
     def gather(batches):
         for batch in batches:
+            batch = batch.filter(pa.array(searched.holds(batch.column(1).to_numpy())))
             ids, rows = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for at, data, offsets in text_slices(batch.column(2)):
                 words, anchor, row, place, begin, windows = stretches(data, offsets, length, common)
@@ -154,8 +169,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         places.join(judged, "stretch")
         .select("row", F.transform(windows, lambda w: w + F.col("place")).alias("starts"))
         .where(F.size("starts") > 0)
+        .union(copies)
         .groupBy("row")
-        .agg(F.flatten(F.collect_set("starts")).alias("starts"))
+        .agg(F.array_sort(F.flatten(F.collect_set("starts"))).alias("starts"))
     )
 
     @F.arrow_udf("n_words long, n_removed long, kept_text string")
@@ -164,7 +180,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         for t, s in zip(texts, starts, strict=True):
             words = (t.as_py() or "").encode().split()
             removed = 0
-            if s.is_valid:
+            if s.is_valid and s.values[0].as_py() == WHOLE:
+                removed = len(words) if len(words) >= length else 0
+                kept = b" ".join(words[removed:])
+            elif s.is_valid:
                 step = np.zeros(len(words) + 1, np.int64)
                 at = np.unique(s.values.to_numpy())
                 np.add.at(step, at, 1)

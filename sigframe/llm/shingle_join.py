@@ -1,9 +1,8 @@
 """Similarity join of documents on their sets of word shingles, exact, with signature trees.
 
-Documents with equal sets are merged first. Two sets with a high Jaccard
-similarity must share one of the first few shingles of each in any fixed
-order, here from rare to common words; such shared shingles tie documents into candidate groups. Within a
-group a signature tree holds OR-combined bitmaps and size ranges, and a dual
+Documents with equal sets are merged first. Sets are cut into more parts than
+two similar ones can differ in shingles, so these have some part in common;
+equal parts tie documents into candidate groups. Within a group a signature tree holds OR-combined bitmaps and size ranges, and a dual
 traversal drops every pair of nodes whose largest possible overlap is too
 small. What is left is compared exactly. Groups larger than one task should
 hold are dealt into blocks, and every pair of blocks is compared.
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 
 from sigframe.llm.components import connected_components
 from sigframe.llm.joins import join_measured
-from sigframe.llm.shingles import KeyFilter, set_hash, shingle_sets, word_commonness
+from sigframe.llm.shingles import KeyFilter, set_hash, shingle_sets
+from sigframe.llm.word_hashes import mix
 from sigframe.session import shared_dir, table_path
 
 # Shingles that one block of a candidate group holds, about 8 MB.
@@ -27,6 +27,35 @@ BLOCK_SHINGLES = 1 << 20
 _FAN = 8
 
 
+def part_keys(s: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a sorted set such that any two sets that link have one in common.
+
+    Sizes fall into bands so wide that linked sets are in the same or in
+    neighbouring bands. A set is cut by hash value into parts, once as in its
+    own band and once as in the next. There are more parts than two linked sets
+    can differ in elements, so some part is equal in both; its content is the
+    key. Sharing a passage is not enough for that. Empty parts give keys only
+    where no other part is sure to be equal.
+    """
+    if not len(s):
+        return s
+    share = percent / 100
+    band = int(np.log(len(s)) / -np.log(share) + 1e-9) if percent < 100 else 0
+    out = []
+    for scheme in (band, band + 1) if percent < 100 else (0,):
+        differ = int(2 * (1 - share) / (1 + share) * share ** -(scheme + 1)) + 1 if percent < 100 else 0
+        parts = differ + differ // 10 + 3
+        part = (s >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        begin = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        salt = np.uint64(scheme << 32)
+        keys = mix(np.add.reduceat(mix(s), begin) + mix(part[begin] + salt))
+        if parts - differ <= parts - len(begin):
+            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[begin])
+            keys = np.append(keys, mix(mix(empty + salt)))
+        out.append(keys)
+    return np.concatenate(out)
+
+
 class SignatureTree:
     """Levels of nodes over documents in a given order, from the leaves to the root."""
 
@@ -151,15 +180,9 @@ def shingle_components(
     spark = docs.sparkSession
     shared_dir(spark)
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    common = word_commonness(docs.select("text"))
-
-    def first_shingles(s: np.ndarray) -> np.ndarray:
-        """So many of the rarest shingles that any similar set has one of its own rarest among them."""
-        return s[: len(s) - -(-percent * len(s) // 100) + 1]
-
     @F.arrow_udf("n_shingles long, set long")
     def summary(texts: pa.Array) -> pa.Array:
-        rows = [(len(s), set_hash(s)) for s in shingle_sets(texts, words, common)]
+        rows = [(len(s), set_hash(s)) for s in shingle_sets(texts, words)]
         n, h = np.array(rows, np.int64).reshape(-1, 2).T
         return pa.StructArray.from_arrays([pa.array(n), pa.array(h)], ["n_shingles", "set"])
 
@@ -173,19 +196,19 @@ def shingle_components(
         def emit(batches):
             for batch in batches:
                 keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-                for s in shingle_sets(batch.column(0), words, common):
-                    first = first_shingles(s)
+                for s in shingle_sets(batch.column(0), words):
+                    found = part_keys(s, percent)
                     if wanted is not None:
-                        first = first[wanted.holds(first)]
-                    keys.append(first)
-                    owners.append(np.full(len(first), set_hash(s) if len(first) else 0, np.int64))
+                        found = found[wanted.holds(found)]
+                    keys.append(found)
+                    owners.append(np.full(len(found), set_hash(s) if len(found) else 0, np.int64))
                 keys, owners = np.concatenate(keys).view(np.int64), np.concatenate(owners)
                 for k in range(0, len(keys), 1 << 16):
                     yield pa.RecordBatch.from_arrays([pa.array(keys[k : k + (1 << 16)]), pa.array(owners[k : k + (1 << 16)])], schema=kind)
 
         return docs.select("text").mapInArrow(emit, "key long, set long")
 
-    # Shingles that sets with different content are looked up by, then the sets that have them.
+    # Parts that sets with different content have in common, then the sets that have them.
     shared = lookups(None).groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
     shared = shared.select("key", "low").checkpoint()
     again = lookups(KeyFilter(shared, "key"))
@@ -201,7 +224,7 @@ def shingle_components(
             ids = np.asarray(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False), np.int64)
             keep = chosen.holds(ids)
             batch, ids = batch.filter(pa.array(keep)), ids[keep]
-            found = list(shingle_sets(batch.column(1), words, common))
+            found = list(shingle_sets(batch.column(1), words))
             for k in range(0, len(found), 256):
                 part = found[k : k + 256]
                 names = pa.array([set_hash(s) for s in part], pa.int64())

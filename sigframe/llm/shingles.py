@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigframe.llm.word_counts import count_words, word_places
 from sigframe.llm.word_hashes import hash_runs, hash_words, mix, text_slices
 
 # Bits of a key filter: 8 MB, whatever the size of the input.
@@ -39,42 +38,22 @@ class KeyFilter:
         return (self.bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def word_commonness(texts: DataFrame, lower: bool = True) -> np.ndarray:
-    """How common each word is, from 0 to 63, by the log of its count in all texts of the one-column frame."""
-    logs = np.log2(count_words(texts, lower) + 1)
-    return (63 * logs / max(logs.max(), 1)).astype(np.uint64)
-
-
-def shingle_values(hashes: np.ndarray, words: int, commonness: np.ndarray) -> np.ndarray:
-    """One number for each run of ``words`` word hashes: 8 bits for how common its words are, then 56 bits of hash.
-
-    The smallest values of a text are its most telling shingles: texts that
-    share one have more in common than chance.
-    """
-    runs = hash_runs(hashes, words)
-    common = commonness[word_places(hashes)]
-    total = np.zeros(len(runs), np.uint64)
-    for k in range(words):
-        total += common[k : k + len(runs)]
-    return total * np.uint64(4) // np.uint64(words) << np.uint64(56) | runs >> np.uint64(8)
-
-
-def shingle_sets(texts: pa.Array, words: int, commonness: np.ndarray) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle values of each text, A-Z taken as a-z.
+def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text, A-Z taken as a-z.
 
     A text with fewer than ``words`` words has its whole sequence as its one
     shingle; one without words, or null, has none.
     """
     for _, data, offsets in text_slices(texts):
         found = hash_words(data, offsets, lower=True)
-        values = shingle_values(found.hashes, words, commonness)
+        runs = hash_runs(found.hashes, words)
         for a, b in zip(found.first[:-1], found.first[1:], strict=True):
             if b - a >= words:
-                yield np.unique(values[a : b - words + 1])
+                yield np.unique(runs[a : b - words + 1])
             elif b > a:
-                yield shingle_values(found.hashes[a:b], int(b - a), commonness) ^ np.uint64(b - a)
+                yield hash_runs(found.hashes[a:b], int(b - a)) + np.uint64(b - a)
             else:
-                yield values[:0]
+                yield runs[:0]
 
 
 def set_hash(values: np.ndarray) -> int:
