@@ -44,7 +44,7 @@ def part_keys(s: np.ndarray, percent: int) -> np.ndarray:
     out = []
     for scheme in (band, band + 1) if percent < 100 else (0,):
         differ = int(2 * (1 - share) / (1 + share) * share ** -(scheme + 1)) + 1 if percent < 100 else 0
-        parts = differ + differ // 10 + 3
+        parts = differ + differ // 50 + 3
         part = (s >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         begin = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         salt = np.uint64(scheme << 32)
@@ -209,7 +209,7 @@ def shingle_components(
         return docs.select("text").mapInArrow(emit, "key long, set long")
 
     # Parts that sets with different content have in common, then the sets that have them.
-    shared = lookups(None).groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
+    shared = lookups(None).groupBy("key").agg(F.min("set").alias("low"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = shared.select("key", "low").checkpoint()
     again = lookups(KeyFilter(shared, "key"))
     ties = again.join(shared, "key").select(F.col("set").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
