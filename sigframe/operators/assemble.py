@@ -140,9 +140,9 @@ def missing_matrix_samples(meta: DataFrame, matrix: DataFrame, key: str = "inst_
 def orphan_matrix_samples(matrix: DataFrame, meta: DataFrame, key: str = "inst_id") -> DataFrame:
     """Profiles whose id has no metadata row, with their profile length."""
     ids = meta.select(F.col(key).alias("_id"))
-    return matrix.join(ids, matrix["sample_id"] == ids["_id"], "left_anti").select(
-        "sample_id", profile_length("profile").cast("int").alias("n_values")
-    )
+    # Lengths first: the join then moves no profile.
+    sizes = matrix.select("sample_id", profile_length("profile").cast("int").alias("n_values"))
+    return sizes.join(ids, sizes["sample_id"] == ids["_id"], "left_anti")
 
 
 def replicate_coverage(sigs: DataFrame, matrix: DataFrame) -> DataFrame:

@@ -12,10 +12,12 @@ values joined to the rows, broadcast up to ``MAX_BROADCAST_VALUES`` values
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sigframe.functions.membership import in_list, is_numeric, literal_partition
 from sigframe.schema import DEFAULT_ROLES, SENTINEL, Roles
@@ -42,7 +44,7 @@ def with_membership(df: DataFrame, column: str, values: Iterable, flag: str) ->
     """``(frame, predicate)``: the predicate "``column`` is in ``values``" over the frame.
 
     Short lists give ``df`` itself and a literal predicate. A long list gives
-    ``df`` left-joined to the distinct values (numbers compared as doubles,
+    ``df`` left-joined to the distinct values (numbers compared by value,
     so 24 equals 24.0), which adds the boolean column ``flag``; rows never
     multiply. Matching rules are those of ``functions.membership``.
     """
@@ -51,7 +53,10 @@ def with_membership(df: DataFrame, column: str, values: Iterable, flag: str) ->
     keep, has_null = literal_partition(values, dtype)
     if len(keep) <= MAX_LITERAL_VALUES:
         return df, in_list(column, dtype, values)
-    if is_numeric(dtype):
+    if isinstance(dtype, T.IntegralType):
+        whole = {int(v) for v in keep if math.isfinite(v) and v == int(v)}
+        rows, kind, left = sorted(v for v in whole if -(1 << 63) <= v < 1 << 63), "long", F.col(column).cast("long")
+    elif is_numeric(dtype):
         rows, kind, left = sorted({float(v) for v in keep}), "double", F.col(column).cast("double")
     else:
         rows, kind, left = sorted(set(keep)), "string", F.col(column)

@@ -116,11 +116,11 @@ def filter_rank_slice(
     is refused there, as in the original tool. ``strict=False`` allows time
     and clips ``end``.
     """
-    if strict and role == "time":
+    column = roles.column(role)
+    if strict and column == roles.time:
         raise ValueError("rank slices are defined for cell, compound and dose only")
     if start > end:
         raise ValueError(f"start {start} must not exceed end {end}")
-    column = roles.column(role)
     if start >= 0 and end >= 0 and end + 1 <= MAX_LITERAL_KEYS:
         top = top_values(df, column, end + 1, roles.order)
         if strict and len(top) <= end:
@@ -133,10 +133,6 @@ def filter_rank_slice(
     lo, hi, _ = slice(start, end).indices(ndv)
     if hi - lo <= 0:
         return df.limit(0)
-    if hi - lo <= MAX_LITERAL_KEYS:
-        freq = value_frequencies(df, column, roles.order).orderBy(*frequency_order())
-        keys = [r["value"] for r in freq.offset(lo).limit(hi - lo).collect()]
-        return df.filter(key_match(column, keys))
     return _select_keys(df, column, _keys_frame(df, column, lo, hi, roles.order))
 
 

@@ -259,10 +259,10 @@ FROM counts c JOIN vals v ON v.pert_id IS NOT DISTINCT FROM c.pert_id GROUP BY c
 """
 
 
-def touchstone_cell_coverage(spark: SparkSession, data_dir: str, pert_type: str = filters.COMPOUND_TYPE) -> DataFrame:
+def touchstone_cell_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell line: level-5 signatures of touchstone compounds and the share of touchstone compounds covered."""
-    sigs = data.signature_info(spark, data_dir).filter(F.col("pert_type") == F.lit(pert_type))
-    return annotate.touchstone_cell_coverage(sigs, data.pert_info(spark, data_dir), pert_type)
+    sigs = stats.compound_signatures(data.signature_info(spark, data_dir))
+    return annotate.touchstone_cell_coverage(sigs, data.pert_info(spark, data_dir), filters.COMPOUND_TYPE)
 
 
 TOUCHSTONE_CELL_COVERAGE_SQL = """
@@ -273,7 +273,8 @@ WITH ts AS (SELECT pert_id FROM pert_info GROUP BY pert_id
 SELECT s.cell_id, count(*) AS n_signatures, count(DISTINCT s.pert_id) AS n_touchstone,
        (SELECT n FROM total) AS n_touchstone_total,
        count(DISTINCT s.pert_id) / (SELECT n FROM total) AS share
-FROM sig_info s WHERE s.pert_type = 'trt_cp' AND s.pert_id IN (SELECT pert_id FROM ts)
+FROM sig_info s WHERE s.pert_type = 'trt_cp' AND s.pert_dose_unit IS DISTINCT FROM '-666'
+  AND s.pert_id IN (SELECT pert_id FROM ts)
 GROUP BY s.cell_id
 """
 
@@ -288,12 +289,12 @@ def cell_mean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def condition_mean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per condition (cell line, compound, dose, time): signatures and mean landmark profile.
+    """Per condition (cell line, compound, dose with its unit, time): signatures and mean landmark profile.
 
     Collapses the signatures that share one experimental condition into one
     profile, for dose-response and time-course views.
     """
-    return _group_mean_profiles(spark, data_dir, ["cell_id", "pert_id", "pert_dose", "pert_time"])
+    return _group_mean_profiles(spark, data_dir, ["cell_id", "pert_id", "pert_dose", "pert_dose_unit", "pert_time"])
 
 
 def _group_mean_profiles(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
@@ -319,7 +320,7 @@ FROM counts c JOIN vals v ON {on} GROUP BY {", ".join("c." + k for k in keys)},
 
 
 CELL_MEAN_PROFILES_SQL = _group_mean_sql(["cell_id"])
-CONDITION_MEAN_PROFILES_SQL = _group_mean_sql(["cell_id", "pert_id", "pert_dose", "pert_time"])
+CONDITION_MEAN_PROFILES_SQL = _group_mean_sql(["cell_id", "pert_id", "pert_dose", "pert_dose_unit", "pert_time"])
 
 
 def plate_summary(spark: SparkSession, data_dir: str, pert_type: str = filters.COMPOUND_TYPE) -> DataFrame:

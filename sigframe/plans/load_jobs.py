@@ -7,8 +7,6 @@ shared folder (or to ``out_path``) and returns the stored table.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +17,6 @@ from sigframe.session import run_folder, table_path
 from sigframe.sources import tables
 from sigframe.sources.sinks import write_table
 
-log = logging.getLogger(__name__)
-
 
 def _store(spark: SparkSession, df: DataFrame, job: str, out_path: str | None) -> DataFrame:
     out_path = out_path or run_folder(spark, job)
@@ -67,11 +63,14 @@ LOAD_SIGNATURE_INFO_SQL = f"SELECT {', '.join(SIGNATURE_INFO_ORDER)} FROM sig_in
 
 
 def load_signature_info_text(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Older signature release, all text, lines as they are; logs repeated ``sig_id`` values."""
+    """Older signature release, all text, lines as they are.
+
+    The ``sig_id`` values on more than one line, with their counts, are stored
+    as a table of their own in the folder ``<out_path>-repeated``.
+    """
     df = data.signature_info_text(spark, data_dir)
-    repeated = tables.repeated_keys(df, "sig_id")
-    if repeated:
-        log.warning("sig_id values on more than one line (first %d): %s", len(repeated), repeated)
+    out_path = out_path or run_folder(spark, "signature-info-text")
+    write_table(tables.repeated_keys(df, "sig_id"), f"{out_path}-repeated")
     return _store(spark, df, "signature-info-text", out_path)
 
 

@@ -3,8 +3,8 @@
 Signature tables are Parquet folders partitioned by ``cell_id``, so a filter
 on a cell line reads only that line's files. Values with characters that are
 unsafe in a path (spaces, case variants) are escaped by Spark's partition
-writer and read back unchanged; null goes to the default partition and reads
-back as null.
+writer and read back unchanged; null and the empty text go to the default
+partition, and a stored mark tells them apart.
 """
 
 from __future__ import annotations
@@ -49,21 +49,38 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode:
     writer.parquet(path)
 
 
+# Stored beside the rows: a folder name cannot tell an empty cell_id from a
+# missing one, nor can a folder be overwritten with no rows.
+STATE = "_state"
+BLANK_CELL, PLACEHOLDER = 1, 2
+
+
+def with_state(sigs: DataFrame) -> DataFrame:
+    """Signature rows with the column that lets an empty ``cell_id`` survive a write partitioned by it."""
+    return sigs.withColumn(STATE, F.when(F.col("cell_id") == "", BLANK_CELL).otherwise(0))
+
+
 def write_signatures(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write signature rows partitioned by ``cell_id``; ``mode='overwrite'`` replaces what ``path`` held."""
-    write_table(df, path, partition_by="cell_id", mode=mode)
+    write_table(with_state(df), path, partition_by="cell_id", mode=mode)
 
 
 def read_signatures(spark: SparkSession, path: str, key: str = "sig_id") -> DataFrame:
-    """Read a signature table written by ``write_signatures``.
+    """Read a signature table written by ``write_signatures``: the rows that were written, in table order.
 
     The partition column is read back as text with the stored schema (no
-    type inference turns ``'01'`` into 1), and the columns come back in
-    table order.
+    type inference turns ``'01'`` into 1). Rows with an empty or missing cell
+    line share one folder; they are read apart from the others, so a filter on
+    a cell line still reads only its folder and that one.
     """
     schema = SIGNATURE_TABLE if key == "sig_id" else _with_key(key)
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    return df.select(*schema.names)
+    stored = T.StructType([*schema.fields, T.StructField(STATE, T.IntegerType(), True)])
+    rows = spark.read.schema(stored).option("basePath", path).parquet(path)
+    rows = rows.filter(F.coalesce(STATE, F.lit(0)) != PLACEHOLDER)
+    named = rows.filter(F.col("cell_id").isNotNull())
+    blank = F.when(F.col(STATE) == BLANK_CELL, F.lit(""))
+    nameless = rows.filter(F.col("cell_id").isNull()).withColumn("cell_id", blank)
+    return named.select(*schema.names).unionByName(nameless.select(*schema.names))
 
 
 def _with_key(key: str) -> T.StructType:
@@ -90,8 +107,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-# Largest number of cell partitions one upsert may rewrite.
-MAX_TOUCHED = 100_000
+# Up to this many touched cell lines are named in the plan, so that only their folders are read.
+MAX_NAMED_CELLS = 10_000
 
 
 def upsert_signatures(spark: SparkSession, path: str, batch: DataFrame, key: str = "sig_id") -> None:
@@ -104,12 +121,9 @@ def upsert_signatures(spark: SparkSession, path: str, batch: DataFrame, key: str
     itself, and the old files of exactly those partitions are swapped out
     only when the whole job commits, after every read of them has finished,
     so a lost executor only reruns tasks. Every other partition is left as
-    it is. Re-running the same batch rewrites the same partitions with the
-    same rows.
-
-    A batch that would leave a partition without rows (its only rows move to
-    other cells) is refused: an empty partition is not rewritten, so its old
-    rows would stay.
+    it is. A partition whose last row moves away gets a placeholder that
+    readers skip. Re-running the same batch rewrites the same partitions with
+    the same rows.
     """
     # The batch is read by the key check, the list of touched cells and the
     # merge; it is kept for the length of this call so it is computed once
@@ -121,30 +135,32 @@ def upsert_signatures(spark: SparkSession, path: str, batch: DataFrame, key: str
         batch.unpersist()
 
 
+def _folders(rows: DataFrame) -> DataFrame:
+    """The partitions that hold the rows; an empty and a missing cell line share one."""
+    return rows.select(F.nullif("cell_id", F.lit("")).alias("_folder")).distinct()
+
+
 def _upsert(spark: SparkSession, path: str, batch: DataFrame, key: str) -> None:
     check_key(batch, key, "batch")
     if not table_exists(spark, path):
         write_signatures(batch, path, mode="errorifexists")
         return
     stored = read_signatures(spark, path)
-    keys = batch.select(key)
-    replaced = stored.join(keys, key, "left_semi").select("cell_id", F.lit(False).alias("_in_batch"))
-    touched_cells = batch.select("cell_id", F.lit(True).alias("_in_batch")).unionByName(replaced)
-    # Cells are a catalog (hundreds of lines); the list bounds the rewrite.
-    rows = touched_cells.groupBy("cell_id").agg(F.max("_in_batch").alias("_in_batch")).limit(MAX_TOUCHED + 1).collect()
-    if len(rows) > MAX_TOUCHED:
-        raise ValueError(f"the batch touches more than {MAX_TOUCHED} cell partitions; rewrite the table instead")
-    cells = [r["cell_id"] for r in rows]
-    # Only a cell that loses rows and gains none can end up empty.
-    losing = [r["cell_id"] for r in rows if not r["_in_batch"]]
-    if losing:
-        left = stored.filter(key_match("cell_id", losing)).join(keys, key, "left_anti").select("cell_id").distinct()
-        emptied = set(losing) - {r[0] for r in left.collect()}
-        if emptied:
-            raise ValueError(f"the batch would empty the partitions of cells {sorted(emptied, key=str)}; rewrite the table instead")
-    merged = merge_by_key(stored.filter(key_match("cell_id", cells)), batch, key)
+    touched = _folders(batch).union(_folders(stored.join(batch.select(key), key, "left_semi"))).distinct()
+    names = [r[0] for r in touched.limit(MAX_NAMED_CELLS + 1).collect()]
+    if len(names) <= MAX_NAMED_CELLS:
+        affected = stored.filter(key_match("cell_id", [*names, ""] if None in names else names))
+    else:
+        same = F.nullif(stored["cell_id"], F.lit("")).eqNullSafe(touched["_folder"])
+        affected = stored.join(touched, same, "left_semi")
+    merged = merge_by_key(affected, batch, key)
+    filled = _folders(merged).withColumnRenamed("_folder", "_filled")
+    emptied = touched.join(filled, F.col("_folder").eqNullSafe(F.col("_filled")), "left_anti")
+    placeholders = emptied.select(F.col("_folder").alias("cell_id"), F.lit(PLACEHOLDER).alias(STATE))
     (
-        merged.hint("rebalance", "cell_id")
+        with_state(merged)
+        .unionByName(placeholders, allowMissingColumns=True)
+        .hint("rebalance", "cell_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("cell_id")

@@ -31,14 +31,9 @@ def require_columns(spark: SparkSession, path: str, schema: T.StructType, option
         raise ValueError(f"{path}: missing columns {missing}")
 
 
-def repeated_keys(df: DataFrame, key: str, limit: int = 20) -> list:
-    """Up to ``limit`` values of ``key`` that occur more than once (one job).
-
-    A partial+final aggregate on the key column only; nothing but the
-    offending keys reaches the driver.
-    """
-    rows = df.groupBy(key).count().filter(F.col("count") > 1).select(key).limit(limit).collect()
-    return [r[0] for r in rows]
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Every value of ``key`` that occurs more than once, with its ``count``."""
+    return df.groupBy(key).count().filter(F.col("count") > 1)
 
 
 def check_key(df: DataFrame, key: str, name: str) -> None:

@@ -27,18 +27,25 @@ from pyspark.sql import types as T
 from sigframe import schema as S
 from sigframe.session import shared_dir
 
-# Tokens read as missing values in numeric columns of the metadata files.
+# Tokens read as missing values in the metadata files.
 NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A")
 
 
-def read_tsv(spark: SparkSession, path: str, schema: T.StructType, na_tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
+def read_tsv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    na_tokens: Sequence[str] = NA_TOKENS,
+    optional: Sequence[str] = (),
+) -> DataFrame:
     """Read a TSV file with a header line, keeping the columns of ``schema`` by header name.
 
     Source files carry more columns than the operators use, in any order:
     the header names the columns, every column is read as text, and only the
     schema's columns are selected (the CSV reader then parses only those).
-    A schema column missing from the header fails. Numbers are parsed after
-    the missing-value tokens become null; a token that is neither a number
+    A schema column missing from the header fails, or is null if it is named
+    in ``optional``. Missing-value tokens become null in every column, then
+    numbers are parsed; a token that is neither a number
     nor missing makes the row fail loudly.
     """
     raw = (
@@ -50,16 +57,14 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType, na_tokens: Se
         .option("mode", "FAILFAST")
         .csv(path)
     )
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    missing = [f.name for f in schema.fields if f.name not in raw.columns and f.name not in optional]
     if missing:
         raise ValueError(f"{path}: header lacks columns {missing}")
     cols = []
     for f in schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            cols.append(c.alias(f.name))
-        else:
-            cols.append(F.when(~c.isin(*na_tokens), c.cast(f.dataType)).alias(f.name))
+        c = F.col(f.name) if f.name in raw.columns else F.lit(None).cast("string")
+        value = F.when(~c.isin(*na_tokens), c) if na_tokens else c
+        cols.append(value.cast(f.dataType).alias(f.name))
     return raw.select(*cols)
 
 
@@ -111,12 +116,12 @@ def read_signature_info_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_pert_info_tsv(spark: SparkSession, path: str) -> DataFrame:
-    return with_file_order(read_tsv(spark, path, _without(S.PERT_INFO, "line_no")))
+    return with_file_order(read_tsv(spark, path, _without(S.PERT_INFO, "line_no"), optional=("is_touchstone",)))
 
 
 def read_signature_info_text_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Older signature release: every column as text, lines kept as they are."""
-    return read_tsv(spark, path, S.SIGNATURE_INFO_TEXT)
+    return read_tsv(spark, path, S.SIGNATURE_INFO_TEXT, na_tokens=())
 
 
 def read_gene_info_tsv(spark: SparkSession, path: str) -> DataFrame:

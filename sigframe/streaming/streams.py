@@ -24,6 +24,7 @@ from sigframe.operators.filters import COMPOUND_TYPE, dose_unit_rule, filter_sig
 from sigframe import schema as S
 from sigframe.functions.profiles import take_positions
 from sigframe.schema import DEFAULT_ROLES, SIGNATURE_META, Roles
+from sigframe.sources.sinks import with_state
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -96,7 +97,7 @@ def stream_build_signatures(
     joined = kept.join(mat, kept["inst_id"] == mat["sample_id"], "inner").select(
         F.col("inst_id").alias("sample_id"), *SIGNATURE_META, "profile"
     )
-    append_files(joined, out_path, checkpoint, partition_by="cell_id")
+    append_files(with_state(joined), out_path, checkpoint, partition_by="cell_id")
 
 
 def plate_of(sample_id: str | Column) -> Column:
@@ -230,14 +231,6 @@ def stream_parse_dose_time(stream: DataFrame, out_path: str, checkpoint: str) ->
     append_files(parse_dose_time(stream), out_path, checkpoint, partition_by="parse_ok")
 
 
-def read_parsed(spark: SparkSession, out_path: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """``(rows, quarantine)`` from a table written by ``stream_parse_dose_time``."""
-    table = spark.read.parquet(out_path)
-    rows = table.filter(F.col("parse_ok")).select(*columns, *PARSED)
-    quarantine = table.filter(~F.col("parse_ok")).select(*columns, "failed_column")
-    return rows, quarantine
-
-
 def _write_updates(out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (

@@ -99,11 +99,30 @@ def test_upsert_rewrites_only_touched_partitions(spark, scratch):
     got = sorted((r.sig_id, r.cell_id, r.pert_dose) for r in sinks.read_signatures(spark, table).collect())
     assert got == [("a", None, 10.0), ("b", "X", 2.0), ("c", "Y", 3.0), ("n", None, 50.0)]
     assert files("cell_id=Y") == y_before
-    # Moving "c", the only row of Y, would leave Y empty with its old row in place.
-    with pytest.raises(ValueError, match="empty"):
+    # "c", the only row of Y, moves away; a second merge of the same batch changes nothing.
+    for _ in range(2):
         sinks.upsert_signatures(spark, table, sig_rows(spark, [("c", "X", 3.0, [3.0])]))
-    after = sorted((r.sig_id, r.cell_id, r.pert_dose) for r in sinks.read_signatures(spark, table).collect())
-    assert after == got
+        after = sorted((r.sig_id, r.cell_id, r.pert_dose) for r in sinks.read_signatures(spark, table).collect())
+        assert after == [("a", None, 10.0), ("b", "X", 2.0), ("c", "X", 3.0), ("n", None, 50.0)]
+
+
+@pytest.mark.parametrize("named", [10_000, 1])
+def test_upsert_keeps_rows_beside_empty_and_missing_cells(spark, scratch, monkeypatch, named):
+    monkeypatch.setattr(sinks, "MAX_NAMED_CELLS", named)
+    table = os.path.join(scratch, "table")
+    rows = [("a", "", 1.0, [1.0]), ("n", None, 2.0, [2.0]), ("p", "X ", 3.0, [3.0]), ("x", "X", 4.0, [4.0])]
+    sinks.upsert_signatures(spark, table, sig_rows(spark, rows))
+    sinks.upsert_signatures(spark, table, sig_rows(spark, [("c", "", 5.0, [5.0]), ("x", None, 6.0, [6.0])]))
+    got = {r.sig_id: (r.cell_id, r.pert_dose) for r in sinks.read_signatures(spark, table).collect()}
+    assert got == {"a": ("", 1.0), "n": (None, 2.0), "p": ("X ", 3.0), "c": ("", 5.0), "x": (None, 6.0)}
+
+
+def test_cell_filter_reads_few_folders(spark, scratch):
+    table = os.path.join(scratch, "table")
+    sinks.write_signatures(sig_rows(spark, [(c, c, 1.0, [1.0]) for c in "ABCD"]), table)
+    one = sinks.read_signatures(spark, table).filter("cell_id = 'B'")
+    assert [r.sig_id for r in one.collect()] == ["B"]
+    assert "(cell_id" in one._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1]
 
 
 def test_drug_file_reader(spark, scratch):
