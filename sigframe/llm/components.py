@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigframe.session import shared_dir
+from sigframe.llm.joins import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,15 +17,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ids are left, a logarithmic number of rounds for all but contrived graphs.
     Minima are combined before each shuffle and the joins back are plain joins,
     which adaptive execution splits for an id with very many edges. Each round
-    is checkpointed in the shared folder.
+    is stored in the shared folder.
     """
-    shared_dir(edges.sparkSession)
     pairs = (
         edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
         .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("u") > F.col("v")))
         .distinct()
-        .checkpoint()
     )
+    pairs = stored(pairs)
     before = None
     while True:
         now = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
@@ -43,5 +42,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
             kept.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
             .union(low.select("u", "m"))
             .distinct()
-            .checkpoint()
         )
+        pairs = stored(pairs)

@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigframe.session import shared_dir
+from sigframe.session import run_folder, shared_dir
 
 BROADCAST_ROWS = 100_000
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write the rows as Parquet below the shared folder and read them back: cuts lineage in less room than a checkpoint."""
+    spark = rows.sparkSession
+    path = run_folder(spark, "intermediate")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def join_measured(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows``; it is broadcast only if it has at most ``BROADCAST_ROWS`` short rows.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigframe.llm.components import connected_components
-from sigframe.llm.joins import join_measured
+from sigframe.llm.joins import join_measured, stored
 from sigframe.llm.shingles import KeyFilter, set_hash, shingle_sets
 from sigframe.llm.word_hashes import mix
 from sigframe.session import shared_dir, table_path
@@ -190,13 +190,18 @@ def shingle_components(
     sets = described.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("first"), F.max("n_shingles").alias("n"))
     sets = sets.checkpoint()
 
+    # Equal sets are looked up once, by the document with the smallest key.
+    foremost = KeyFilter(sets, "first")
+
     def lookups(wanted: KeyFilter | None):
         kind = pa.schema([("key", pa.int64()), ("set", pa.int64())])
 
         def emit(batches):
             for batch in batches:
                 keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-                for s in shingle_sets(batch.column(0), words):
+                ids = np.asarray(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False), np.int64)
+                batch = batch.filter(pa.array(foremost.holds(ids)))
+                for s in shingle_sets(batch.column(1), words):
                     found = part_keys(s, percent)
                     if wanted is not None:
                         found = found[wanted.holds(found)]
@@ -206,16 +211,17 @@ def shingle_components(
                 for k in range(0, len(keys), 1 << 16):
                     yield pa.RecordBatch.from_arrays([pa.array(keys[k : k + (1 << 16)]), pa.array(owners[k : k + (1 << 16)])], schema=kind)
 
-        return docs.select("text").mapInArrow(emit, "key long, set long")
+        return docs.mapInArrow(emit, "key long, set long")
 
     # Parts that sets with different content have in common, then the sets that have them.
     shared = lookups(None).groupBy("key").agg(F.min("set").alias("low"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = shared.select("key", "low").checkpoint()
+    shared = stored(shared.select("key", "low"))
     again = lookups(KeyFilter(shared, "key"))
     ties = again.join(shared, "key").select(F.col("set").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
     groups = connected_components(ties).toDF("set", "group")
 
-    members = groups.join(sets, "set").select("set", "group", "first", "n").checkpoint()
+    members = groups.join(sets, "set").select("set", "group", "first", "n")
+    members = stored(members)
     chosen = KeyFilter(members, "first")
     schema = pa.schema([("first", pa.int64()), ("set", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
