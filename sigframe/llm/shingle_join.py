@@ -1,19 +1,24 @@
 """Similarity join of documents on their sets of word shingles, exact, with signature trees.
 
 Documents with equal sets are merged first. Sets are cut into more parts than
-two similar ones can differ in shingles, so these have some part in common;
-equal parts tie documents into candidate groups. Within a group a signature tree holds OR-combined bitmaps and size ranges, and a dual
-traversal drops every pair of nodes whose largest possible overlap is too
-small. What is left is compared exactly. Groups larger than one task should
+two similar ones can differ in shingles, so these have a known number of parts
+in common. A set's most frequent parts, one fewer than that number, need not be
+looked up: similar sets still meet in a rarer one. This keeps passages that
+many documents share from tying them together. Equal parts tie documents into
+candidate groups. Within a group a signature tree holds OR-combined bitmaps and
+size ranges, and a dual traversal drops every pair of nodes whose largest
+possible overlap is too small. What is left is compared exactly. Groups larger than one task should
 hold are dealt into blocks, and every pair of blocks is compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sigframe.llm.components import connected_components
@@ -27,33 +32,53 @@ BLOCK_SHINGLES = 1 << 20
 _FAN = 8
 
 
-def part_keys(s: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a sorted set such that any two sets that link have one in common.
+def part_keys(s: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
+    """Keys of a sorted set, and how many of them any set that links with it has as well.
 
     Sizes fall into bands so wide that linked sets are in the same or in
     neighbouring bands. A set is cut by hash value into parts, once as in its
-    own band and once as in the next. There are more parts than two linked sets
-    can differ in elements, so some part is equal in both; its content is the
-    key. Sharing a passage is not enough for that. Empty parts give keys only
-    where no other part is sure to be equal.
+    own band and once as in the next; each cut gives one entry. A key is the
+    content of a part. Every shingle in which two sets differ spoils at most
+    one part, and there are more parts than linked sets can differ in, so the
+    others are equal. Empty parts give keys only where no other part is sure
+    to be equal.
     """
     if not len(s):
-        return s
+        return []
     share = percent / 100
     band = int(np.log(len(s)) / -np.log(share) + 1e-9) if percent < 100 else 0
     out = []
     for scheme in (band, band + 1) if percent < 100 else (0,):
         differ = int(2 * (1 - share) / (1 + share) * share ** -(scheme + 1)) + 1 if percent < 100 else 0
-        parts = differ + differ // 50 + 3
+        parts = differ + differ // 4 + 3
         part = (s >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         begin = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         salt = np.uint64(scheme << 32)
         keys = mix(np.add.reduceat(mix(s), begin) + mix(part[begin] + salt))
-        if parts - differ <= parts - len(begin):
+        spoiled = min(differ, len(s) * (100 - percent) // percent)
+        if len(begin) <= spoiled:
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[begin])
             keys = np.append(keys, mix(mix(empty + salt)))
-        out.append(keys)
-    return np.concatenate(out)
+        out.append((keys, len(keys) - spoiled))
+    return out
+
+
+def in_batches(rows: Iterable[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Gather groups of rows, each a tuple of equally long columns of 64-bit numbers, into batches of fair size."""
+    waiting, size = [], 0
+
+    def batch():
+        columns = [pa.array(np.concatenate(c).view(np.int64)) for c in zip(*waiting, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, names=names)
+
+    for columns in rows:
+        waiting.append(columns)
+        size += len(columns[0])
+        if size >= 1 << 16:
+            yield batch()
+            waiting, size = [], 0
+    if waiting:
+        yield batch()
 
 
 class SignatureTree:
@@ -193,31 +218,35 @@ def shingle_components(
     # Equal sets are looked up once, by the document with the smallest key.
     foremost = KeyFilter(sets, "first")
 
-    def lookups(wanted: KeyFilter | None):
-        kind = pa.schema([("key", pa.int64()), ("set", pa.int64())])
-
-        def emit(batches):
-            for batch in batches:
-                keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-                ids = np.asarray(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False), np.int64)
-                batch = batch.filter(pa.array(foremost.holds(ids)))
-                for s in shingle_sets(batch.column(1), words):
-                    found = part_keys(s, percent)
-                    if wanted is not None:
-                        found = found[wanted.holds(found)]
-                    keys.append(found)
-                    owners.append(np.full(len(found), set_hash(s) if len(found) else 0, np.int64))
-                keys, owners = np.concatenate(keys).view(np.int64), np.concatenate(owners)
-                for k in range(0, len(keys), 1 << 16):
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[k : k + (1 << 16)]), pa.array(owners[k : k + (1 << 16)])], schema=kind)
-
-        return docs.mapInArrow(emit, "key long, set long")
+    def first_sets(batches):
+        for batch in batches:
+            ids = np.asarray(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False), np.int64)
+            yield from shingle_sets(batch.filter(pa.array(foremost.holds(ids))).column(1), words)
+
+    def all_keys(batches):
+        yield from in_batches(((keys,) for s in first_sets(batches) for keys, _ in part_keys(s, percent)), ["key"])
 
     # Parts that sets with different content have in common, then the sets that have them.
-    shared = lookups(None).groupBy("key").agg(F.min("set").alias("low"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(shared.select("key", "low"))
-    again = lookups(KeyFilter(shared, "key"))
-    ties = again.join(shared, "key").select(F.col("set").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
+    shared = docs.mapInArrow(all_keys, "key long").groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(shared)
+    wanted = KeyFilter(shared, "key")
+
+    def enough_shared(sets):
+        for s in sets:
+            for cut, (keys, common) in enumerate(part_keys(s, percent)):
+                keys = keys[wanted.holds(keys)]
+                if len(keys) >= common:
+                    yield keys, *(np.full(len(keys), x, np.int64) for x in (set_hash(s), cut, common))
+
+    def shared_keys(batches):
+        yield from in_batches(enough_shared(first_sets(batches)), ["key", "set", "cut", "common"])
+
+    found = docs.mapInArrow(shared_keys, "key long, set long, cut long, common long").join(shared, "key")
+    frequent_first = Window.partitionBy("set", "cut").orderBy(F.desc("n"), "key")
+    found = found.withColumn("place", F.row_number().over(frequent_first)).where("place >= common")
+    found = stored(found.select("key", "set"))
+    low = found.groupBy("key").agg(F.min("set").alias("low"))
+    ties = found.join(low, "key").select(F.col("set").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
     groups = connected_components(ties).toDF("set", "group")
 
     members = groups.join(sets, "set").select("set", "group", "first", "n")
