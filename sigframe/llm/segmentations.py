@@ -27,7 +27,7 @@ MODEL = "piece_bpe_32k.model"
 SPACE = 0x2581
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FLAG_BITS = 18
-_SLICE = 3 << 20
+_SLICE = 1 << 18
 _NEVER = -45.0
 
 
