@@ -32,9 +32,12 @@ LG_ENTRIES = 14
 
 
 def approx_distinct_with_null(column: str, lg_entries: int = LG_ENTRIES) -> Column:
+    """Distinct values of a column; null and empty text, which sketches skip, count as one value each."""
     c = F.col(column)
     sketch = F.theta_sketch_agg(c, lg_entries)
-    return F.theta_sketch_estimate(sketch) + F.max(F.when(c.isNull(), 1).otherwise(0))
+    null = F.max(F.when(c.isNull(), 1).otherwise(0))
+    empty = F.max(F.when(c.cast("string") == "", 1).otherwise(0))
+    return F.theta_sketch_estimate(sketch) + null + empty
 
 
 def approx_signature_stats(df: DataFrame, roles: Roles = DEFAULT_ROLES, lg_entries: int = LG_ENTRIES) -> DataFrame:

@@ -255,9 +255,14 @@ def stream_running_counts(stream: DataFrame, keys: Sequence[str], out_path: str,
     run_available(writer)
 
 
-def current_counts(spark: SparkSession, out_path: str, keys: Sequence[str]) -> DataFrame:
-    """Current counts from a table of updates: the largest count per key tuple."""
-    updates = spark.read.parquet(out_path)
+def current_counts(spark: SparkSession, out_path: str, keys: Sequence[str], key_type: T.DataType = S.STR) -> DataFrame:
+    """Current counts from a table of updates: the largest count per key tuple.
+
+    ``key_type`` is the type of the key columns. Without any updates, as after
+    an empty input, there are no rows.
+    """
+    schema = T.StructType([T.StructField(k, key_type) for k in keys] + [T.StructField("n_rows", T.LongType())])
+    updates = spark.read.schema(schema).parquet(out_path)
     return updates.groupBy(*keys).agg(F.max("n_rows").cast("long").alias("n_rows"))
 
 

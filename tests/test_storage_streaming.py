@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sigframe import schema as S
 from sigframe.operators import approx, filters, stats
+from sigframe.plans import stream_jobs
 from sigframe.sources import sinks, text_files
 from sigframe.streaming import streams
 
@@ -276,6 +277,19 @@ def test_theta_sketch_counts_close(spark):
         assert abs(est[col] - exact[col]) <= 0.05 * exact[col]
 
 
+def test_sketches_count_empty_text_and_null(spark):
+    rows = [("", "a", 1.0, None), (None, "", 2.0, 6.0), ("A375", "", 2.0, 6.0)]
+    df = spark.createDataFrame(rows, "cell_id string, pert_id string, pert_dose double, pert_time double")
+    assert approx.approx_signature_stats(df).collect() == stats.signature_stats(df).collect()
+
+
+def test_running_counts_of_an_empty_table(spark, tmp_path):
+    for name, schema in (("sig_info", S.SIGNATURE_INFO), ("inst_info", S.SAMPLE_INFO)):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert list(stream_jobs.stream_signature_statistics(spark, str(tmp_path)).first()) == [0, 0, 0, 0, 0]
+    assert stream_jobs.stream_dose_unit_counts(spark, str(tmp_path)).collect() == []
+
+
 def test_misra_gries_bounds(spark):
     rnd = random.Random(3)
     values = [f"v{min(int(rnd.paretovariate(1.2)), 3000)}" for _ in range(30000)]
