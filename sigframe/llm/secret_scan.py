@@ -1,17 +1,19 @@
 """Secrets in whole texts, also below layers of URL, Unicode, base64 and compressed encoding.
 
-A worklist starts with the text itself. Each layer is scanned, then every
+The text itself is the first layer. Each layer is scanned, then every
 encoding found in it is unwrapped into a new layer that remembers, for each of
 its characters, the part of the text it came from. Layers already seen for the
-same part are not visited again, so payloads that unpack to themselves end.
+same part are not visited again. Compressed payloads are unpacked to their end
+in blocks and visited piece by piece, so their size does not count in memory.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,15 @@ PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 # The shortest secret has 16 characters, which base64 writes as 22 without padding.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{22,}={0,2}")
-# Unpacked bytes that one text may hold in all; what would go beyond stays packed.
-UNPACK_BYTES = 8 << 20
+# Secrets and encodings are ASCII, so that of a payload is read, as single bytes or as UTF-16 of either byte order.
+READABLE = re.compile(rb"(?:[\t-\r -~]\x00){16,}|(?:\x00[\t-\r -~]){16,}|[\t-\r -~]{16,}")
+# Ends after the last byte that no secret and no encoding has inside, or that no base64 has.
+LAST_BREAK = re.compile(rb"""(?s:.*)(?:[^A-Za-z0-9+/_.=%\\"' :\x00-]|\x00\x00)""")
+LAST_OTHER = re.compile(rb"(?s:.*)[^A-Za-z0-9+/_-]")
+OTHER = re.compile(rb"[^A-Za-z0-9+/_-]")
+# Bytes of a payload in memory at once, and those read again where a piece had to end without a break.
+BLOCK = 1 << 20
+OVERLAP = 1 << 12
 
 SPANS = "array<struct<kind:string,start:int,end:int,base:boolean>>"
 
@@ -43,8 +52,12 @@ class Layer:
     def __init__(self, text: str, start: np.ndarray, end: np.ndarray):
         self.text, self.start, self.end = text, start, end
 
-    def key(self) -> tuple[str, int, int]:
-        return self.text, int(self.start[0]), int(self.end[-1])
+    def key(self) -> tuple[bytes, int, int]:
+        return _digest(self.text), int(self.start[0]), int(self.end[-1])
+
+
+def _digest(text: str) -> bytes:
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
 
 
 def scan(text: str) -> Iterator[tuple[str, int, int]]:
@@ -106,62 +119,154 @@ def _escapes(layer: Layer) -> Layer | None:
     return _replaced(layer, runs) if runs else None
 
 
-def _plain(data: bytes) -> str | None:
-    """Bytes as text if they are UTF-8 without control characters."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and not re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text) else None
+class Blocks:
+    """Bytes from an iterator in blocks of even size; what was read too far can be held for the next read."""
 
+    def __init__(self, parts: Iterable[bytes]):
+        self.parts, self.held = iter(parts), b""
 
-def _unpacked(data: bytes, room: int) -> bytes | None:
-    """Content of gzip or zlib data of at most ``room`` bytes; None if it is neither or larger."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0):
-        return None
-    reader = zlib.decompressobj(wbits=47)
-    try:
-        out = reader.decompress(data, room + 1)
-    except zlib.error:
-        return None
-    return out if len(out) <= room else None
+    def __iter__(self) -> Iterator[bytes]:
+        return iter(self.read, b"")
+
+    def read(self) -> bytes:
+        parts, size = [self.held], len(self.held)
+        while size < BLOCK and (part := next(self.parts, None)) is not None:
+            parts.append(part)
+            size += len(part)
+        data = b"".join(parts)
+        self.held = data[BLOCK:]
+        return data[:BLOCK]
+
+
+def _packed(data: bytes) -> bool:
+    """Whether data begins as gzip or zlib data does."""
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0)
 
 
-def _base64(layer: Layer, room: list[int]) -> Iterator[Layer]:
+def _unpacked(parts: Iterable[bytes]) -> Iterator[bytes]:
+    """Content of gzip or zlib data, of one member after the other, up to the end or the first damage."""
+    reader = zlib.decompressobj(wbits=47)
+    for data in parts:
+        while data:
+            if reader.eof:
+                reader = zlib.decompressobj(wbits=47)
+            try:
+                out = reader.decompress(data, BLOCK)
+            except zlib.error:
+                return
+            if out:
+                yield out
+            data = reader.unconsumed_tail or reader.unused_data
+    if not reader.eof:
+        yield reader.flush()
+
+
+def _decoded(run: bytes) -> bytes:
+    """Bytes of a base64 run without padding, of either alphabet."""
+    run = run[: len(run) - (len(run) % 4 == 1)]
+    return base64.b64decode(run + b"=" * (-len(run) % 4), b"-_" if b"-" in run or b"_" in run else None)
+
+
+def _long_run(source: Blocks, passed: list[bytes]) -> Iterator[bytes]:
+    """Decode the base64 run that ``source`` is at, up to its end; its own characters go to ``passed``."""
+    left = last = b""
+    for data in source:
+        end = m.start() if (m := OTHER.search(data)) else len(data)
+        passed.append(last + data[:end])
+        last = data[:end][-OVERLAP:]
+        left += data[:end].replace(b"-", b"+").replace(b"_", b"/")
+        whole = len(left) // 4 * 4
+        yield _decoded(left[:whole])
+        left = left[whole:]
+        if m:
+            source.held = data[end:] + source.held
+            break
+    yield _decoded(left)
+
+
+def _payload_texts(parts: Iterable[bytes]) -> Iterator[str]:
+    """Readable text of a payload, unpacked as often as it is packed, in pieces that split no secret and no encoding."""
+    source, above = Blocks(parts), set()
+    data = source.read()
+    while _packed(data) and data not in above:  # some payloads unpack to themselves
+        above.add(data)
+        source.held = data + source.held
+        inner = Blocks(_unpacked(source))
+        if not (first := inner.read()):
+            break
+        data, source = first, inner if len(first) == BLOCK else Blocks(())
+    while more := source.read():
+        if m := LAST_BREAK.match(data):
+            yield from _readable(data[: m.end()])
+            data = data[m.end() :] + more
+        elif len(data) < BLOCK:
+            data += more
+        else:
+            at = m.end() if (m := LAST_OTHER.match(data)) else 0
+            yield from _readable(data[: at + OVERLAP])
+            if len(data) - at < BLOCK // 2:
+                data = data[min(at, len(data) - OVERLAP) :] + more
+                continue
+            source.held = data[at:] + more + source.held
+            passed = []
+            run = _long_run(source, passed)
+            for text in _payload_texts(run):
+                yield text
+                while passed:
+                    yield passed.pop().decode()
+            for _ in run:
+                while passed:
+                    yield passed.pop().decode()
+            yield from (p.decode() for p in passed)
+            data = source.read()
+    yield from _readable(data)
+
+
+def _readable(data: bytes) -> Iterator[str]:
+    for m in READABLE.finditer(data):
+        yield m[0].replace(b"\0", b"").decode()
+
+
+def _base64(layer: Layer, opened: set) -> Iterator[Layer]:
     for m in BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        run = run[: len(run) - (len(run) % 4 == 1)]
-        data = base64.b64decode(run + "=" * (-len(run) % 4))
-        whole = False
-        while (inner := _unpacked(data, room[0])) is not None:
-            room[0] -= max(len(inner), 1)
-            whole = True
-            if inner == data:
-                break
-            data = inner
-        text = _plain(data)
-        if text is None:
+        first, last = layer.start[m.start()], layer.end[m.end() - 1]
+        data = _decoded(m[0].rstrip("=").encode())
+        if _packed(data) and next(_unpacked([data]), b""):
+            if (payload := (_digest(m[0]), int(first), int(last))) in opened:
+                continue
+            opened.add(payload)
+            for text in _payload_texts([data]):  # no byte of the packed data stands for one character alone
+                yield Layer(text, np.broadcast_to(first, len(text)), np.broadcast_to(last, len(text)))
             continue
-        if whole:  # no byte of the packed data stands for one character alone
-            a, b = np.zeros(len(text), np.int64), np.full(len(text), len(m[0]), np.int64)
-        else:
-            a, b = _char_bytes(text)
+        for part in READABLE.finditer(data):
+            a = np.arange(part.start(), part.end(), 1 + (b"\0" in part[0]))
+            b = np.append(a[1:], part.end())
             a, b = a * 4 // 3, np.minimum(-(-b * 4 // 3), len(m[0]))
-        yield Layer(text, layer.start[m.start() + a], layer.end[m.start() + b - 1])
+            yield Layer(part[0].replace(b"\0", b"").decode(), layer.start[m.start() + a], layer.end[m.start() + b - 1])
+
+
+def _inner(layer: Layer, opened: set) -> Iterator[Layer]:
+    """Layers directly below one, made as they are asked for."""
+    for decode in (_percent, _escapes):
+        if inner := decode(layer):
+            yield inner
+    yield from _base64(layer, opened)
 
 
 def layers(text: str) -> Iterator[Layer]:
     """Every decoded layer below a text, each part and content once."""
-    room, seen, work = [UNPACK_BYTES], set(), []
-    if "%" in text or "\\" in text or BASE64.search(text):
-        work.append(Layer(text, np.arange(len(text)), np.arange(1, len(text) + 1)))
+    if not ("%" in text or "\\" in text or BASE64.search(text)):
+        return
+    seen, opened = set(), set()
+    work = [_inner(Layer(text, np.arange(len(text)), np.arange(1, len(text) + 1)), opened)]
     while work:
-        layer = work.pop()
-        for inner in (_percent(layer), _escapes(layer), *_base64(layer, room)):
-            if inner is not None and inner.text and inner.key() not in seen:
-                seen.add(inner.key())
-                work.append(inner)
-                yield inner
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif layer.text and layer.key() not in seen:
+            seen.add(layer.key())
+            yield layer
+            work.append(_inner(layer, opened))
 
 
 def find(text: str | None) -> list[dict]:
