@@ -5,7 +5,9 @@ it, its anchor, not one of common words only if there is another, picked the sam
 windows with one anchor that also occurs in another document are gathered by
 anchor, equal ones as one. Each shard of anchors indexes its stretches and
 searches all their windows backwards in the index; an interval of the index
-that reaches an earlier document marks the window as repeated.
+that reaches an earlier document marks the window as repeated. Windows of
+anchors with too many words for one shard are compared by the hash of all their
+words instead, so no shard grows with how often a phrase occurs.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigframe.llm.fm_index import FMIndex, smallest_in
+from sigframe.llm.joins import stored
 from sigframe.llm.shingles import KeyFilter
 from sigframe.llm.word_counts import count_words, word_places
 from sigframe.llm.word_hashes import hash_runs, hash_words, text_slices
@@ -25,6 +28,8 @@ ANCHOR_WORDS = 4
 # Words per shard, on average, and per index; a larger shard gets several indexes.
 SHARD_WORDS = 1 << 19
 INDEX_WORDS = 1 << 21
+# An anchor with more than this part of a shard's words is heavy.
+HEAVY_PART = 4
 # Share of all words from which on a word is common.
 COMMON = 1e-4
 # Stands for all windows of a text.
@@ -115,15 +120,19 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             batch = batch.filter(pa.array(searched.holds(batch.column(1).to_numpy())))
             ids = batch.column(0).to_numpy()
             for at, data, offsets in text_slices(batch.column(2)):
-                _, anchor, row, _, _, _ = stretches(data, offsets, length, common)
+                _, anchor, row, _, _, windows = stretches(data, offsets, length, common)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view(np.int64)), pa.array(ids[at + row])], names=["anchor", "id"]
+                    [pa.array(anchor.view(np.int64)), pa.array(ids[at + row]), pa.array(windows + length - 1)], names=["anchor", "id", "words"]
                 )
 
-    seen = keyed.select(F.col("id").cast("long").alias("id"), "row", "text").mapInArrow(anchors, "anchor long, id long")
-    shared = seen.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    shared = shared.select("anchor").checkpoint()
+    seen = keyed.select(F.col("id").cast("long").alias("id"), "row", "text").mapInArrow(anchors, "anchor long, id long, words long")
+    shared = seen.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.sum("words").alias("words"))
+    shared = shared.where("low < high").select("anchor", "words").checkpoint()
     wanted = KeyFilter(shared, "anchor")
+    is_heavy = F.col("words") > SHARD_WORDS // HEAVY_PART
+    n_heavy, light_words = shared.agg(F.count_if(is_heavy), F.sum(F.when(~is_heavy, F.col("words")))).first()
+    # An anchor that the filter holds by chance is treated as heavy everywhere, with the same result.
+    heavy = KeyFilter(shared.where(is_heavy), "anchor") if n_heavy else None
 
     def gather(batches):
         for batch in batches:
@@ -132,6 +141,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             for at, data, offsets in text_slices(batch.column(2)):
                 words, anchor, row, place, begin, windows = stretches(data, offsets, length, common)
                 keep = wanted.holds(anchor)
+                if heavy:
+                    keep &= ~heavy.holds(anchor)
                 anchor, row, place, begin, windows = (x[keep] for x in (anchor, row, place, begin, windows))
                 size = windows + length - 1 if len(windows) else windows
                 ends = np.concatenate([[0], np.cumsum(size)])
@@ -150,7 +161,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     found = found.withColumn("stretch", F.xxhash64("anchor", "tokens"))
     places = found.select("stretch", "id", "row", "place", (F.size("tokens") - (length - 1)).alias("windows"))
     distinct = found.groupBy("stretch").agg(F.min("id").alias("owner"), F.first("anchor").alias("anchor"), F.first("tokens").alias("tokens"))
-    shards = shared.count() * 2 * length // SHARD_WORDS + 1
+    shards = (light_words or 0) // SHARD_WORDS + 1
 
     def search(shard: pa.Table) -> pa.Table:
         shard = shard.combine_chunks()
@@ -163,6 +174,39 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     judged = distinct.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard").applyInArrow(
         search, "stretch long, owner long, repeated array<int>"
     )
+    def single_windows(batches):
+        for batch in batches:
+            batch = batch.filter(pa.array(searched.holds(batch.column(1).to_numpy())))
+            ids, rows = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for at, data, offsets in text_slices(batch.column(2)):
+                words, anchor, row, place, begin, windows = stretches(data, offsets, length, common)
+                keep = heavy.holds(anchor)
+                anchor, row, place, begin, windows = (x[keep] for x in (anchor, row, place, begin, windows))
+                step = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+                of = np.repeat(np.arange(len(windows)), windows)
+                window = hash_runs(words.hashes, length)[begin[of] + step]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(anchor[of].view(np.int64)),
+                        pa.array(window.view(np.int64)),
+                        pa.array(ids[at + row[of]]),
+                        pa.array(rows[at + row[of]]),
+                        pa.array((place[of] + step).astype(np.int32)),
+                    ],
+                    names=["anchor", "window", "id", "row", "place"],
+                )
+
+    def repeated_heavy() -> DataFrame:
+        """Starts of the windows of heavy anchors that an earlier document has."""
+        if not heavy:
+            return copies.limit(0)
+        schema = "anchor long, window long, id long, row long, place int"
+        single = keyed.select(F.col("id").cast("long").alias("id"), "row", "text").mapInArrow(single_windows, schema)
+        owners = single.groupBy("anchor", "window").agg(F.min("id").alias("owner"), F.max("id").alias("last"))
+        # Stored, so that the join can split a window that very many documents have.
+        owners = stored(owners.where("owner < last").select("anchor", "window", "owner"))
+        return single.join(owners, ["anchor", "window"]).where("id > owner").select("row", F.array("place").alias("starts"))
+
     every = F.sequence(F.lit(0), F.col("windows") - 1)
     windows = F.when(F.col("id") > F.col("owner"), every).otherwise(F.col("repeated"))
     cuts = (
@@ -170,6 +214,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         .select("row", F.transform(windows, lambda w: w + F.col("place")).alias("starts"))
         .where(F.size("starts") > 0)
         .union(copies)
+        .union(repeated_heavy())
         .groupBy("row")
         .agg(F.array_sort(F.flatten(F.collect_set("starts"))).alias("starts"))
     )
