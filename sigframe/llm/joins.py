@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigframe.session import run_folder, shared_dir
 
 BROADCAST_ROWS = 100_000
+BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def short_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """Hand at most ``rows`` texts at a time to Python in jobs that start within the block.
+
+    Spark's own batches of 10,000 rows are meant for numbers; as many texts,
+    each held several times on the way, fill an executor's memory.
+    """
+    before = spark.conf.get(BATCH_KEY)
+    spark.conf.set(BATCH_KEY, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_KEY, before)
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigframe.llm.joins import stored
+from sigframe.llm.joins import short_batches, stored
 from sigframe.session import table_path
 
 BYTE_MODEL = "byte_bpe_50k.json"
@@ -217,6 +217,25 @@ def _rate(texts: DataFrame, block: pa.Table) -> DataFrame:
     return columns.mapInArrow(add, "text_hash binary, n_best long, count_sum long")
 
 
+def _rate_all(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add up the counts of all links of each text, one pass over the texts for every ``PAIR_BLOCK`` pairs."""
+    piece = F.shiftright("pair", 32).alias("piece")
+    highest = pairs.groupBy(piece).agg(F.max("n").alias("most"))
+    blocks = max(1, -(-pairs.count() // PAIR_BLOCK))
+    block_of = F.pmod(F.xxhash64("pair"), F.lit(blocks)).alias("block")
+    rated = pairs.select("pair", "n", piece, block_of).join(highest, "piece")
+    rated = stored(rated.select("pair", "n", (F.col("n") == F.col("most")).alias("best"), "block"))
+    parts = [texts.select("text_hash", F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum")).limit(0)]
+    for block in range(blocks):
+        table = rated.where(F.col("block") == block).select("pair", "n", "best").toArrow().sort_by("pair")
+        if len(table):
+            parts.append(_rate(texts, table))
+    measures = reduce(DataFrame.union, parts)
+    if len(parts) > 2:
+        measures = measures.groupBy("text_hash").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    return measures
+
+
 def align_tokenizers(
     docs: DataFrame,
     key: str = "doc_id",
@@ -264,31 +283,17 @@ def align_tokenizers(
                     (hashed.as_py(), copies.as_py(), len(found.a), len(found.b), len(link_a), digest, link_a, link_b)
                 )
                 size += len(link_a)
-                if size >= 1 << 18:
+                if size >= 1 << 17:
                     yield batch_of(done)
                     done, size = [], 0
             if done:
                 yield batch_of(done)
 
-    texts = stored(distinct.select(text_hash, "copies", "_text").mapInArrow(tokenise, _ALIGNED_DDL))
-    pairs = texts.select("copies", "link_a", "link_b").mapInArrow(count_pairs, "pair long, n long")
-    pairs = stored(pairs.groupBy("pair").agg(F.sum("n").alias("n")))
-    piece = F.shiftright("pair", 32).alias("piece")
-    highest = pairs.groupBy(piece).agg(F.max("n").alias("most"))
-    blocks = max(1, -(-pairs.count() // PAIR_BLOCK))
-    rated = pairs.withColumn("piece", piece).join(highest, "piece")
-    rated = stored(rated.select("pair", "n", (F.col("n") == F.col("most")).alias("best"), F.pmod(F.xxhash64("pair"), F.lit(blocks)).alias("block")))
-
-    measures = None
-    for block in range(blocks):
-        table = rated.where(F.col("block") == block).select("pair", "n", "best").toArrow().sort_by("pair")
-        if len(table):
-            part = _rate(texts, table)
-            measures = part if measures is None else measures.union(part)
-    if measures is None:
-        measures = spark.createDataFrame([], "text_hash binary, n_best long, count_sum long")
-    if blocks > 1:
-        measures = measures.groupBy("text_hash").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    with short_batches(spark):
+        texts = stored(distinct.select(text_hash, "copies", "_text").mapInArrow(tokenise, _ALIGNED_DDL))
+        pairs = texts.select("copies", "link_a", "link_b").mapInArrow(count_pairs, "pair long, n long")
+        pairs = stored(pairs.groupBy("pair").agg(F.sum("n").alias("n")))
+        measures = stored(_rate_all(texts, pairs))
     counts = texts.select("text_hash", "n_a", "n_b", "n_groups", "groups_sha256")
     found = rows.select("_key", text_hash).join(counts, "text_hash", "left").join(measures, "text_hash", "left")
     zero = F.lit(0).cast("long")
