@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sigframe.llm.components import connected_components
-from sigframe.llm.joins import join_measured, stored
+from sigframe.llm.joins import join_measured, short_batches, stored
 from sigframe.llm.shingles import KeyFilter, set_hash, shingle_sets
 from sigframe.llm.word_hashes import mix
 from sigframe.session import shared_dir, table_path
@@ -38,10 +38,9 @@ def part_keys(s: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
     Sizes fall into bands so wide that linked sets are in the same or in
     neighbouring bands. A set is cut by hash value into parts, once as in its
     own band and once as in the next; each cut gives one entry. A key is the
-    content of a part. Every shingle in which two sets differ spoils at most
-    one part, and there are more parts than linked sets can differ in, so the
-    others are equal. Empty parts give keys only where no other part is sure
-    to be equal.
+    content of a part, and empty parts have theirs too. Every shingle in which
+    two sets differ spoils at most one part, and there are more parts than
+    linked sets can differ in, so the others are equal.
     """
     if not len(s):
         return []
@@ -53,13 +52,10 @@ def part_keys(s: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
         parts = differ + differ // 4 + 3
         part = (s >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         begin = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        salt = np.uint64(scheme << 32)
-        keys = mix(np.add.reduceat(mix(s), begin) + mix(part[begin] + salt))
-        spoiled = min(differ, len(s) * (100 - percent) // percent)
-        if len(begin) <= spoiled:
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[begin])
-            keys = np.append(keys, mix(mix(empty + salt)))
-        out.append((keys, len(keys) - spoiled))
+        content = np.zeros(parts, np.uint64)
+        content[part[begin]] = np.add.reduceat(mix(s), begin)
+        keys = mix(content + mix(np.arange(parts, dtype=np.uint64) + np.uint64(scheme << 32)))
+        out.append((keys, parts - min(differ, len(s) * (100 - percent) // percent)))
     return out
 
 
@@ -202,9 +198,15 @@ def shingle_components(
     words link with nothing. One row per input row; repeated keys share their
     component.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
+    shared_dir(docs.sparkSession)
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    with short_batches(docs.sparkSession):
+        return _components(docs, words, percent).withColumnRenamed("id", key)
+
+
+def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``shingle_components`` for the columns ``id`` and ``text``; what is left to do on return needs no Python."""
+
     @F.arrow_udf("n_shingles long, set long")
     def summary(texts: pa.Array) -> pa.Array:
         rows = [(len(s), set_hash(s)) for s in shingle_sets(texts, words)]
@@ -295,7 +297,7 @@ def shingle_components(
     placed = placed.join(smallest, "part").select("set", "component_id")
     found = described.join(placed, "set", "left")
     own = F.when(F.col("n_shingles") > 0, F.col("component_id"))
-    return found.select(F.col("id").alias(key), "n_shingles", F.coalesce(own, "id").alias("component_id"))
+    return found.select("id", "n_shingles", F.coalesce(own, "id").alias("component_id"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
