@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigframe.llm.joins import stored
 from sigframe.llm.language import identify_language
 from sigframe.llm.leaked_items import mark_leaks
 from sigframe.llm.secret_scan import redact_secrets
@@ -25,10 +26,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    groups = shingle_components(docs, words=5, percent=80)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of each group that shares 80 % of its five-word shingles: the one with the smallest id.
+
+    Rows are told apart by id and text: of rows equal in both one stays, while
+    rows with one id and different texts, and rows without an id, are
+    documents of their own. Null ids come last.
+    """
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    marked = docs.withColumn(name, F.xxhash64("doc_id", "text"))
+    groups = shingle_components(marked, key=name, words=5, percent=80).select(name, "component_id").distinct()
+    ids = marked.groupBy(name).agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+    order = F.struct(F.isnull("doc_id"), "doc_id", name)
+    first = groups.join(ids, name).groupBy("component_id").agg(F.min_by(F.struct(name, "copies"), order).alias("first"))
+    kept = stored(first.select("first.*"))
+    # Only rows that occur again have to be brought together.
+    once = marked.join(kept.where("copies = 1"), name, "left_semi")
+    again = marked.join(kept.where("copies > 1"), name, "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.union(again).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
