@@ -77,6 +77,26 @@ def in_batches(rows: Iterable[tuple[np.ndarray, ...]], names: list[str]) -> Iter
         yield batch()
 
 
+def count_keys(keys: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """``(key, n)``: how often each key occurs in a run of about a million; a very frequent one takes one row per run."""
+    waiting, size = [], 0
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        key, n = np.unique(np.concatenate(waiting), return_counts=True)
+        for k in range(0, len(key), 1 << 16):
+            columns = [pa.array(x[k : k + (1 << 16)].view(np.int64)) for x in (key, n)]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "n"])
+
+    for some in keys:
+        waiting.append(some)
+        size += len(some)
+        if size >= 1 << 20:
+            yield from counted()
+            waiting, size = [], 0
+    if waiting:
+        yield from counted()
+
+
 class SignatureTree:
     """Levels of nodes over documents in a given order, from the leaves to the root."""
 
@@ -226,10 +246,12 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
             yield from shingle_sets(batch.filter(pa.array(foremost.holds(ids))).column(1), words)
 
     def all_keys(batches):
-        yield from in_batches(((keys,) for s in first_sets(batches) for keys, _ in part_keys(s, percent)), ["key"])
+        yield from count_keys(keys for s in first_sets(batches) for keys, _ in part_keys(s, percent))
 
     # Parts that sets with different content have in common, then the sets that have them.
-    shared = docs.mapInArrow(all_keys, "key long").groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Most keys occur once: adding up before the shuffle again would only fill memory.
+    counts = docs.mapInArrow(all_keys, "key long, n long").repartition("key")
+    shared = counts.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
     shared = stored(shared)
     wanted = KeyFilter(shared, "key")
 
