@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigframe.llm.joins import stored
+from sigframe.llm.joins import short_batches, stored
 from sigframe.llm.language import identify_language
 from sigframe.llm.leaked_items import mark_leaks
 from sigframe.llm.secret_scan import redact_secrets
@@ -22,7 +22,8 @@ from sigframe.session import run_folder, table_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without words and those in none of the languages that the table declares; fill in the language found."""
     found = identify_language(docs).where("language.accepted")
-    return found.withColumn("lang", F.col("language.code")).select(docs.columns)
+    with short_batches(spark):  # stored here, so that the texts are read in these
+        return stored(found.withColumn("lang", F.col("language.code")).select(docs.columns))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
