@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sigframe import schema as S
 from sigframe.session import table_path
 from sigframe.sources import tables
 
@@ -38,3 +39,8 @@ def matrix_level3(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_level5(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_matrix(spark, table_path(data_dir, "expression_l5"))
+
+
+def source_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Lines of source files, kept as a table ``(file, line_id, line)``."""
+    return tables.read_parquet(spark, table_path(data_dir, name), S.SOURCE_LINES)

@@ -92,6 +92,8 @@ DRUG_INFO = _struct(
     ("line_no", LONG),
 )
 
+SOURCE_LINES = _struct(("line_id", LONG), ("file", STR), ("line", STR))
+
 MATRIX = _struct(("sample_id", STR), ("profile", PROFILE))
 
 # Columns of a signature row: metadata plus the expression vector.

@@ -49,6 +49,11 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode:
     writer.parquet(path)
 
 
+def write_split(df: DataFrame, path: str, flag: str) -> None:
+    """Write ``df`` with a folder for each value of the yes-or-no column ``flag``, without moving rows between tasks."""
+    df.write.partitionBy(flag).parquet(path)
+
+
 # Stored beside the rows: a folder name cannot tell an empty cell_id from a
 # missing one, nor can a folder be overwritten with no rows.
 STATE = "_state"

@@ -27,8 +27,28 @@ from pyspark.sql import types as T
 from sigframe import schema as S
 from sigframe.session import shared_dir
 
-# Tokens read as missing values in the metadata files.
-NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A")
+# Texts that stand for a missing value in the source files.
+NA_TOKENS = (
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "<NA>",
+    "N/A",
+    "n/a",
+    "NA",
+    "NULL",
+    "null",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "None",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+)
 
 
 def read_tsv(
@@ -72,9 +92,12 @@ def _without(schema: T.StructType, name: str) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name != name])
 
 
-def with_line_positions(df: DataFrame, name: str = "line_no") -> DataFrame:
+def with_line_positions(df: DataFrame, name: str = "line_no", across_files: bool = False) -> DataFrame:
     """Add ``name``: the 0-based position of each record within its file.
 
+    With ``across_files`` positions count on from file to file, in the order
+    of their paths, and the path is added as ``file``.
+
     ``df`` must be a file scan with no operator in between, so that each
     task reads whole splits in file order. Positions count the records the
     source yields (the text source yields every physical line, blank ones
@@ -93,11 +116,14 @@ def with_line_positions(df: DataFrame, name: str = "line_no") -> DataFrame:
         F.monotonically_increasing_id().alias("_mid"),
     ).checkpoint(eager=True)
     splits = tagged.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per split: few enough for one task even when all files count as one.
+    rows = Window.orderBy("_file", "_block") if across_files else Window.partitionBy("_file").orderBy("_block")
+    before = rows.rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
         tagged.join(offsets, ["_file", "_block"])
         .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("long"))
+        .withColumnsRenamed({"_file": "file"} if across_files else {})
         .drop("_file", "_block", "_mid", "_first", "_offset")
     )
 
@@ -143,7 +169,7 @@ def read_drug_file(
     path: str,
     header_line: int = 10,
     encoding: str = "ISO-8859-1",
-    missing: Sequence[str] = ("", "NA"),
+    missing: Sequence[str] = NA_TOKENS,
 ) -> DataFrame:
     """Read the drug annotation file whose header is physical line ``header_line`` (1-based).
 
