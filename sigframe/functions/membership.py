@@ -35,12 +35,17 @@ def literal_partition(values: Iterable, dtype: T.DataType) -> tuple[list, bool]:
     keep: list = []
     has_null = False
     numeric = is_numeric(dtype)
+    whole = isinstance(dtype, T.IntegralType)
     for v in _as_list(values):
         if v is None:
             has_null = True
         elif numeric and isinstance(v, Real):
             fv = float(v)
-            if not math.isnan(fv):
+            if whole:
+                # Whole numbers compare as such: a fraction would turn the column into doubles.
+                if math.isfinite(fv) and v == int(v) and -(1 << 63) <= int(v) < 1 << 63:
+                    keep.append(int(v))
+            elif not math.isnan(fv):
                 keep.append(int(v) if isinstance(v, bool) else v)
         elif not numeric and isinstance(v, str) and isinstance(dtype, T.StringType):
             keep.append(v)

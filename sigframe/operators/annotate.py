@@ -12,7 +12,7 @@ never shuffled in that case.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -129,3 +129,41 @@ def touchstone_cell_coverage(sigs: DataFrame, perts: DataFrame, pert_type: str)
         "cell_id", "n_signatures", "n_touchstone", F.lit(total).cast("long").alias("n_touchstone_total"),
         F.try_divide(F.col("n_touchstone"), F.lit(total)).cast("double").alias("share"),
     )
+
+
+def filter_annotations(annotated: DataFrame, field: str, values: Sequence) -> DataFrame:
+    """Keep annotated signatures by one field: touchstone flags in ``values``, or tokens of another field's first entry."""
+    if field == "touchstone":
+        return filter_touchstone_flags(annotated, values)
+    return filter_annotation_tokens(annotated, field, values)
+
+
+def target_gene_response(sigs: DataFrame, matrix: DataFrame, perts: DataFrame, drugs: DataFrame, genes: DataFrame) -> DataFrame:
+    """Mean expression of each compound's annotated target genes over its signatures.
+
+    Returns ``(pert_id, gene_id, gene_symbol, n_signatures, mean_value)``. Targets
+    are the tokens of all drug entries of a compound that equal a gene symbol;
+    genes that share a symbol count each. Null, NaN and absent values are left
+    out, and a gene without any gives no row. The positions to read go to the
+    signatures first, and each profile is cut down to them where it is joined.
+    """
+    targets = (
+        annotate_signatures(sigs, perts, drugs)
+        .select("pert_id", "target")
+        .dropDuplicates(["pert_id"])
+        .select("pert_id", F.explode(F.flatten(F.transform("target", lambda t: F.coalesce(split_bar(t), F.array())))).alias("_t"))
+        .distinct()
+    )
+    read = targets.join(genes, F.col("_t") == F.col("gene_symbol")).groupBy("pert_id")
+    read = read.agg(F.collect_list(F.struct("gene_id", "gene_symbol", "gene_idx")).alias("_genes"))
+    profiles = matrix.select(F.col("sample_id").alias("sig_id"), "profile")
+    values = F.transform(
+        "_genes",
+        lambda g: F.struct(g["gene_id"].alias("gene_id"), g["gene_symbol"].alias("gene_symbol"),
+                           F.get("profile", g["gene_idx"]).cast("double").alias("v")),
+    )
+    found = sigs.select("sig_id", "pert_id").join(read, "pert_id").join(profiles, "sig_id")
+    found = found.select("pert_id", F.explode(values).alias("g")).where(F.col("g.v").isNotNull() & ~F.isnan("g.v"))
+    return found.groupBy("pert_id", "g.gene_id", "g.gene_symbol").agg(
+        F.count(F.lit(1)).alias("n_signatures"), F.avg("g.v").alias("mean_value")
+    )

@@ -12,7 +12,6 @@ values joined to the rows, broadcast up to ``MAX_BROADCAST_VALUES`` values
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -54,8 +53,7 @@ def with_membership(df: DataFrame, column: str, values: Iterable, flag: str) ->
     if len(keep) <= MAX_LITERAL_VALUES:
         return df, in_list(column, dtype, values)
     if isinstance(dtype, T.IntegralType):
-        whole = {int(v) for v in keep if math.isfinite(v) and v == int(v)}
-        rows, kind, left = sorted(v for v in whole if -(1 << 63) <= v < 1 << 63), "long", F.col(column).cast("long")
+        rows, kind, left = sorted(set(keep)), "long", F.col(column).cast("long")
     elif is_numeric(dtype):
         rows, kind, left = sorted({float(v) for v in keep}), "double", F.col(column).cast("double")
     else:

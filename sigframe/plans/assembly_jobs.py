@@ -18,7 +18,7 @@ from sigframe import schema as S
 from sigframe.operators import annotate, assemble, consensus, dose_time, export, filters, stats
 from sigframe.plans import data
 from sigframe.session import run_folder
-from sigframe.sources.sinks import read_signatures, write_signatures, write_table
+from sigframe.sources.sinks import read_signatures, write_signatures, write_split
 
 LEVEL5_COLUMNS = (*S.SIGNATURE_META, "profile", "sig_id")
 LEVEL3_COLUMNS = ("sample_id", *S.SIGNATURE_META, "profile")
@@ -472,7 +472,7 @@ def augment_sig_dose_time(spark: SparkSession, data_dir: str, out_path: str | No
     """
     text = data.signature_info_text(spark, data_dir)
     out_path = out_path or run_folder(spark, "augment-dose-time")
-    write_table(dose_time.parse_dose_time(text), out_path, partition_by="parse_ok")
+    write_split(dose_time.parse_dose_time(text), out_path, "parse_ok")
     return read_parsed_table(spark, out_path, text.columns)[0]
 
 

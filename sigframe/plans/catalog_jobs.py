@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from sigframe.operators import filters, lookup, stats
 from sigframe.plans import data
+from sigframe.session import run_folder
+from sigframe.sources.sinks import write_table
 
 SAMPLE_COLUMNS = (
     "inst_id",
@@ -197,9 +199,15 @@ _DRUG_COLUMNS = "pert_iname, clinical_phase, moa, target, disease_area, indicati
 _TOUCHSTONE_NAMES = "(SELECT pert_iname FROM pert_info WHERE pert_type = 'trt_cp' AND is_touchstone = 1)"
 
 
-def drugs_for_perturbations(spark: SparkSession, data_dir: str, pert_type: str = filters.COMPOUND_TYPE) -> DataFrame:
-    """Drug rows named like a touchstone perturbation of one type (matched names: ``matched_drug_names``)."""
-    rows, _ = lookup.drugs_for_perts(data.drug_info(spark, data_dir), data.pert_info(spark, data_dir), pert_type)
+def drugs_for_perturbations(
+    spark: SparkSession, data_dir: str, pert_type: str = filters.COMPOUND_TYPE, out_path: str | None = None
+) -> DataFrame:
+    """Drug rows named like a touchstone perturbation of one type.
+
+    The distinct matched names are stored as a table in the folder ``<out_path>-names``.
+    """
+    rows, names = lookup.drugs_for_perts(data.drug_info(spark, data_dir), data.pert_info(spark, data_dir), pert_type)
+    write_table(names, f"{out_path or run_folder(spark, 'drugs-for-perturbations')}-names")
     return rows
 
 

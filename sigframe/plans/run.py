@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sigframe.plans import assembly_jobs as aj
 from sigframe.plans import catalog_jobs as cj
+from sigframe.plans import ingest_jobs as ij
 from sigframe.plans import load_jobs as lj
+from sigframe.plans import profile_jobs as pj
 from sigframe.plans import signature_jobs as sj
 from sigframe.plans import stream_jobs as st
 from sigframe.session import build_session
-from sigframe.sources.sinks import write_table
+from sigframe.sources.sinks import write_signatures, write_table
 
 # Every ready-made job of the package by name; each takes (spark, data_dir, **params).
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -106,6 +108,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "load_gene_info": lj.load_gene_info,
     "load_pert_info": lj.load_pert_info,
     "load_drug_info": lj.load_drug_info,
+    "ingest_sample_files": ij.ingest_sample_files,
+    "ingest_perturbation_files": ij.ingest_perturbation_files,
+    "ingest_drug_files": ij.ingest_drug_files,
+    "unify_signature_releases": pj.unify_signature_releases,
+    "annotated_signature_profiles": pj.annotated_signature_profiles,
+    "target_gene_response": pj.target_gene_response,
+    "signatures_from_samples": pj.signatures_from_samples,
+    "signature_quality": pj.signature_quality,
+    "rank_signatures_for_gene_query": pj.rank_signatures_for_gene_query,
+    "compound_neighbours": pj.compound_neighbours,
+    "profile_components": pj.profile_components,
     "stream_filter_signatures": st.stream_filter_signatures,
     "stream_build_signatures": st.stream_build_signatures,
     "stream_signature_statistics": st.stream_signature_statistics,
@@ -162,6 +175,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     result = run(spark, args.job, args.data_dir, params)
     if args.show is not None:
         result.show(args.show, truncate=False)
+    elif args.partition_by == "cell_id":
+        # Keeps empty cell lines apart from missing ones; see ``sinks.read_signatures``.
+        write_signatures(result, args.output, mode=args.mode)
     else:
         write_table(result, args.output, partition_by=args.partition_by, mode=args.mode)
     return 0

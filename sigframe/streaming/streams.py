@@ -24,7 +24,7 @@ from sigframe.operators.filters import COMPOUND_TYPE, dose_unit_rule, filter_sig
 from sigframe import schema as S
 from sigframe.functions.profiles import take_positions
 from sigframe.schema import DEFAULT_ROLES, SIGNATURE_META, Roles
-from sigframe.sources.sinks import with_state
+from sigframe.sources.sinks import BLANK_CELL, STATE, with_state
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -198,7 +198,7 @@ def stream_build_signatures_by_plate(
             F.col("inst_id").alias("sample_id"), *SIGNATURE_META, "profile", F.lit(batch_id).alias("batch_id")
         )
         (
-            joined.write.mode("overwrite")
+            with_state(joined).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("cell_id", "batch_id")
             .parquet(out_path)
@@ -212,14 +212,19 @@ def stream_build_signatures_by_plate(
 PLATE_SIGNATURES = T.StructType(
     [T.StructField("sample_id", S.STR, True)]
     + [f for f in S.SAMPLE_INFO.fields if f.name in SIGNATURE_META]
-    + [T.StructField("profile", S.PROFILE, True), T.StructField("batch_id", T.LongType(), True)]
+    + [
+        T.StructField("profile", S.PROFILE, True),
+        T.StructField("batch_id", T.LongType(), True),
+        T.StructField(STATE, T.IntegerType(), True),
+    ]
 )
 
 
 def read_plate_signatures(spark: SparkSession, out_path: str) -> DataFrame:
     """Signature rows written by ``stream_build_signatures_by_plate`` (batch id dropped)."""
     table = spark.read.schema(PLATE_SIGNATURES).option("basePath", out_path).parquet(out_path)
-    return table.select("sample_id", *SIGNATURE_META, "profile")
+    cell = F.when(F.col(STATE) == BLANK_CELL, F.lit("")).otherwise(F.col("cell_id"))
+    return table.withColumn("cell_id", cell).select("sample_id", *SIGNATURE_META, "profile")
 
 
 def stream_parse_dose_time(stream: DataFrame, out_path: str, checkpoint: str) -> None:

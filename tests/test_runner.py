@@ -67,10 +67,10 @@ def test_filter_cli_parquet_and_tsv(spark, data_root, scratch, capsys):
 def test_runner_lists_every_ready_made_job():
     import inspect
 
-    from sigframe.plans import assembly_jobs, catalog_jobs, load_jobs, signature_jobs, stream_jobs
+    from sigframe.plans import assembly_jobs, catalog_jobs, ingest_jobs, load_jobs, profile_jobs, signature_jobs, stream_jobs
 
     jobs = set()
-    for module in (assembly_jobs, catalog_jobs, load_jobs, signature_jobs, stream_jobs):
+    for module in (assembly_jobs, catalog_jobs, ingest_jobs, load_jobs, profile_jobs, signature_jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
