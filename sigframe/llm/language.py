@@ -174,6 +174,8 @@ def identify_language(
         )
 
     found = join_measured(rows, hosts.join(wider, "_suffix"), ["_suffix", "_site"])
+    # Otherwise a filter on the result would have every text judged twice.
+    fused = fused.asNondeterministic()
     result = fused(F.col(text), F.col("_said"), by_suffix[F.col("_suffix")], F.col("_host"), F.col("_wide"))
     return found.withColumn(name, result).select(*(c for c in docs.columns if c != name), name)
 
