@@ -119,6 +119,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "rank_signatures_for_gene_query": pj.rank_signatures_for_gene_query,
     "compound_neighbours": pj.compound_neighbours,
     "profile_components": pj.profile_components,
+    "audit_release": pj.audit_release,
+    "dose_response_genes": pj.dose_response_genes,
     "stream_filter_signatures": st.stream_filter_signatures,
     "stream_build_signatures": st.stream_build_signatures,
     "stream_signature_statistics": st.stream_signature_statistics,

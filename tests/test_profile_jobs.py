@@ -17,6 +17,8 @@ from sigframe.plans import profile_jobs as pj
 SQL = {
     "annotated_signature_profiles": (pj.annotated_signature_profiles, pj.ANNOTATED_SIGNATURE_PROFILES_SQL),
     "target_gene_response": (pj.target_gene_response, pj.TARGET_GENE_RESPONSE_SQL),
+    "audit_release": (pj.audit_release, pj.AUDIT_RELEASE_SQL),
+    "dose_response_genes": (pj.dose_response_genes, pj.DOSE_RESPONSE_GENES_SQL),
     "signatures_from_samples": (pj.signatures_from_samples, pj.SIGNATURES_FROM_SAMPLES_SQL),
 }
 
