@@ -3,17 +3,22 @@
 The text itself is the first layer. Each layer is scanned, then every
 encoding found in it is unwrapped into a new layer that remembers, for each of
 its characters, the part of the text it came from. Layers already seen for the
-same part are not visited again. Compressed payloads are unpacked to their end
-in blocks and visited piece by piece, so their size does not count in memory.
+same part are not visited again. Base64 may be wrapped to lines of a usual
+width and may follow other characters of its alphabet directly. Compressed
+payloads (gzip, zlib, bzip2, xz) are unpacked to their end in blocks and visited
+piece by piece, so their size does not count in memory.
 """
 
 from __future__ import annotations
 
 import base64
+import bz2
 import hashlib
+import itertools
+import lzma
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +37,15 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 # The shortest secret has 16 characters, which base64 writes as 22 without padding.
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{22,}={0,2}")
+# Further lines may belong to it.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{22,}(?:\r?\n[\t ]*[A-Za-z0-9+/_-]+)*")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+# Characters a line in wrapped base64.
+LINE_WIDTHS = (60, 64, 72, 76)
+# How gzip, bzip2, xz and zlib data begin in base64.
+PACKED = re.compile(rb"H4sI|Qlpo[MNO]|[/_]Td6WFoA|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]")
+# Memory for unpacking xz; its strongest usual setting takes half as much.
+XZ_MEMORY = 1 << 27
 # Secrets and encodings are ASCII, so that of a payload is read, as single bytes or as UTF-16 of either byte order.
 READABLE = re.compile(rb"(?:[\t-\r -~]\x00){16,}|(?:\x00[\t-\r -~]){16,}|[\t-\r -~]{16,}")
 # Ends after the last byte that no secret and no encoding has inside, or that no base64 has.
@@ -88,22 +101,13 @@ def _replaced(layer: Layer, runs: list[tuple[int, int, str, np.ndarray, np.ndarr
     )
 
 
-def _char_bytes(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """First and last byte (exclusive) of each character in UTF-8."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    end = np.cumsum(1 + (codes > 0x7F).astype(np.int64) + (codes > 0x7FF) + (codes > 0xFFFF))
-    return np.concatenate([[0], end[:-1]]).astype(np.int64), end
-
-
 def _percent(layer: Layer) -> Layer | None:
+    """Each byte as one character: secrets and encodings are ASCII, so the rest may be UTF-8 or anything else."""
     runs = []
     for m in PERCENT.finditer(layer.text):
-        try:
-            text = bytes.fromhex(m[0].replace("%", "")).decode()
-        except UnicodeDecodeError:
-            continue
-        a, b = _char_bytes(text)
-        runs.append((m.start(), m.end(), text, 3 * a, 3 * b))
+        text = bytes.fromhex(m[0].replace("%", "")).decode("latin-1")
+        at = 3 * np.arange(len(text))
+        runs.append((m.start(), m.end(), text, at, at + 3))
     return _replaced(layer, runs) if runs else None
 
 
@@ -138,26 +142,36 @@ class Blocks:
         return data[:BLOCK]
 
 
-def _packed(data: bytes) -> bool:
-    """Whether data begins as gzip or zlib data does."""
-    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0)
+def _unpacker(data: bytes) -> Callable | None:
+    """What makes a reader for data that begins like this; None if it isn't packed."""
+    if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0):
+        return lambda: zlib.decompressobj(wbits=47)
+    if data[:3] == b"BZh" and data[4:10] == b"1AY&SY":
+        return bz2.BZ2Decompressor
+    if data[:6] == b"\xfd7zXZ\0":
+        return lambda: lzma.LZMADecompressor(memlimit=XZ_MEMORY)
+    return None
 
 
 def _unpacked(parts: Iterable[bytes]) -> Iterator[bytes]:
-    """Content of gzip or zlib data, of one member after the other, up to the end or the first damage."""
-    reader = zlib.decompressobj(wbits=47)
-    for data in parts:
-        while data:
+    """Content of packed data, of one member after the other, up to the end or the first damage."""
+    parts = iter(parts)
+    first = next(parts, b"")
+    if not (make := _unpacker(first)):
+        return
+    reader = make()
+    for data in itertools.chain([first], parts):
+        while data or not (reader.eof or getattr(reader, "needs_input", True)):
             if reader.eof:
-                reader = zlib.decompressobj(wbits=47)
+                reader = make()
             try:
                 out = reader.decompress(data, BLOCK)
-            except zlib.error:
+            except (zlib.error, lzma.LZMAError, OSError):
                 return
             if out:
                 yield out
-            data = reader.unconsumed_tail or reader.unused_data
-    if not reader.eof:
+            data = getattr(reader, "unconsumed_tail", b"") or reader.unused_data
+    if not reader.eof and hasattr(reader, "flush"):
         yield reader.flush()
 
 
@@ -188,7 +202,7 @@ def _payload_texts(parts: Iterable[bytes]) -> Iterator[str]:
     """Readable text of a payload, unpacked as often as it is packed, in pieces that split no secret and no encoding."""
     source, above = Blocks(parts), set()
     data = source.read()
-    while _packed(data) and data not in above:  # some payloads unpack to themselves
+    while _unpacker(data) and data not in above:  # some payloads unpack to themselves
         above.add(data)
         source.held = data + source.held
         inner = Blocks(_unpacked(source))
@@ -227,22 +241,52 @@ def _readable(data: bytes) -> Iterator[str]:
         yield m[0].replace(b"\0", b"").decode()
 
 
+def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Start and end of every base64 run, line by line where it is wrapped."""
+    for block in BASE64.finditer(text):
+        run = []
+        for span in (m.span() for m in BASE64_LINE.finditer(text, *block.span())):
+            size = span[1] - span[0]
+            before = run[-1][1] - run[-1][0] if run else 0
+            # The first line may start within its line, the last may be shorter.
+            if run and not (size <= before in LINE_WIDTHS or (len(run) == 1 and size in LINE_WIDTHS)):
+                if run[0][1] - run[0][0] >= 22:
+                    yield run
+                run = []
+            run.append(span)
+        if run[0][1] - run[0][0] >= 22:
+            yield run
+
+
 def _base64(layer: Layer, opened: set) -> Iterator[Layer]:
-    for m in BASE64.finditer(layer.text):
-        first, last = layer.start[m.start()], layer.end[m.end() - 1]
-        data = _decoded(m[0].rstrip("=").encode())
-        if _packed(data) and next(_unpacked([data]), b""):
-            if (payload := (_digest(m[0]), int(first), int(last))) in opened:
+    for spans in _runs(layer.text):
+        run = "".join(layer.text[a:b] for a, b in spans).encode()
+        at = np.concatenate([np.arange(a, b) for a, b in spans])
+        end = spans[-1][1]
+        last = layer.end[end - 1 + len(layer.text[end : end + 2]) - len(layer.text[end : end + 2].lstrip("="))]
+        plain = len(run)
+        for m in PACKED.finditer(run):
+            # A short piece tells chance matches from gzip and zlib data; the others' marks are long.
+            if m[0][:1] in b"He" and not next(_unpacked([_decoded(run[m.start() : m.start() + OVERLAP])]), b""):
+                continue
+            data = _decoded(run[m.start() :])
+            first = layer.start[at[m.start()]]
+            payload = hashlib.blake2b(data, digest_size=16).digest(), int(first), int(last)
+            if payload not in opened and not next(_unpacked([data]), b""):
+                continue
+            plain = min(plain, m.start())  # packed data can look like secrets
+            if payload in opened:
                 continue
             opened.add(payload)
             for text in _payload_texts([data]):  # no byte of the packed data stands for one character alone
                 yield Layer(text, np.broadcast_to(first, len(text)), np.broadcast_to(last, len(text)))
-            continue
-        for part in READABLE.finditer(data):
-            a = np.arange(part.start(), part.end(), 1 + (b"\0" in part[0]))
-            b = np.append(a[1:], part.end())
-            a, b = a * 4 // 3, np.minimum(-(-b * 4 // 3), len(m[0]))
-            yield Layer(part[0].replace(b"\0", b"").decode(), layer.start[m.start() + a], layer.end[m.start() + b - 1])
+        for shift in range(4):  # what stands before the encoded part may belong to the alphabet too
+            data = _decoded(run[shift:plain])
+            for part in READABLE.finditer(data):
+                a = np.arange(part.start(), part.end(), 1 + (b"\0" in part[0]))
+                b = np.append(a[1:], part.end())
+                a, b = at[shift + a * 4 // 3], at[np.minimum(shift - (-b * 4 // 3), len(run)) - 1]
+                yield Layer(part[0].replace(b"\0", b"").decode(), layer.start[a], layer.end[b])
 
 
 def _inner(layer: Layer, opened: set) -> Iterator[Layer]:
