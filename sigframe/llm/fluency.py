@@ -42,7 +42,7 @@ NODE_ROWS = 2048
 MASKED = 0.15
 ROUNDS = 2
 _BATCH = 512
-_BLOCK = 1 << 14
+_BLOCK = 1 << 12
 _CHUNK = 4096
 
 
@@ -165,9 +165,9 @@ def _decisions(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def _hidden(net: Network, around: np.ndarray) -> np.ndarray:
-    hidden = net.seen[0][around[:, 0]]
+    hidden = net.seen[0].take(around[:, 0], 0)
     for k in range(1, len(OFFSETS)):
-        hidden += net.seen[k][around[:, k]]
+        hidden += net.seen[k].take(around[:, k], 0)
     return np.tanh(hidden, out=hidden)
 
 
@@ -181,8 +181,8 @@ def word_logs(net: Network, words: Vocabulary, around: np.ndarray, places: np.nd
     """Log-probability of each place given the words around it."""
     hidden = _hidden(net, around)
     band, of, node, upper = _decisions(places)
-    logit = np.einsum("ij,ij->i", hidden[of], net.nodes[_NODE[node]]) + words.odds[node]
-    logs = -np.logaddexp(0, np.where(upper, -logit, logit))
+    logit = np.einsum("ij,ij->i", hidden.take(of, 0), net.nodes.take(_NODE.take(node), 0)) + words.odds[node]
+    logs = np.minimum(np.where(upper, logit, -logit), 0) - np.log(1 + np.exp(-np.abs(logit)))
     return _band_logs(net, words, hidden)[np.arange(len(places)), band] + np.bincount(of, logs, len(places))
 
 
@@ -208,8 +208,8 @@ class Trainer:
         error = np.exp(_band_logs(net, self.words, hidden))
         error[np.arange(n), band] -= 1
         row = _NODE[node]
-        vectors = net.nodes[row]
-        logit = np.einsum("ij,ij->i", hidden[of], vectors) + self.words.odds[node]
+        vectors = net.nodes.take(row, 0)
+        logit = np.einsum("ij,ij->i", hidden.take(of, 0), vectors) + self.words.odds[node]
         wrong = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - upper)[:, None]
         back = (error @ net.bands.T + _summed(of, wrong * vectors, n)) * (1 - hidden**2)
         seen = np.stack([_summed(around[:, k], back, SEEN_ROWS + 1) for k in range(len(OFFSETS))])

@@ -1,7 +1,7 @@
 """Allow and block decisions for web addresses: rules first, then trust spread over links between hosts.
 
-Rules name a host and a path. Hosts whose pages are mostly allowed by rules
-are trusted, those whose pages are mostly blocked are distrusted. Trust
+Rules name a host and a path. A host is trusted by the share of its pages that
+rules allow and distrusted by the share that they block. Trust
 follows links (a trusted host vouches for what it links to), distrust follows
 them backwards (a host answers for what it links to), each as a personalised
 PageRank. Pages that no rule decides get the verdict of their host. All of it
@@ -65,13 +65,12 @@ def host_links(pages: DataFrame, html: str = "html") -> DataFrame:
     return found.groupBy("source", "target").agg(F.count(F.lit(1)).alias("links"))
 
 
-def spread_trust(
-    seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds: int = 20, tolerance: float = 1e-4
-) -> DataFrame:
+def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Trust and distrust of every host that has a seed value or can be reached from one.
 
     ``seeds`` has ``(host, trust, distrust)``, one row per host. Rounds go on
-    until no value moves by more than ``tolerance``, ``rounds`` at most.
+    until no value moves by more than ``tolerance``; ``damping`` shrinks the sum
+    of all moves in every round, so that there is an end.
     Messages to a host are summed before each shuffle, so hosts with very many
     links are no bottleneck.
     """
@@ -87,7 +86,7 @@ def spread_trust(
     scores = start.toDF("host", "trust", "distrust").checkpoint()
     if shares.isEmpty():
         return scores
-    for _ in range(rounds):
+    while True:
         onward = shares.join(scores.where("trust > 0"), shares.source == scores.host)
         back = shares.join(scores.where("distrust > 0"), shares.target == scores.host)
         zero = F.lit(0.0)
@@ -107,8 +106,7 @@ def spread_trust(
         change = new.join(old, "host", "left").agg(F.max(moved)).first()[0]
         scores = new
         if (change or 0.0) <= tolerance:
-            break
-    return scores
+            return scores
 
 
 def judge_addresses(
@@ -117,30 +115,36 @@ def judge_addresses(
     html: str = "html",
     rules: tuple[tuple[str, str], ...] = RULES,
     threshold: float = 0.01,
+    damping: float = 0.85,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` to pages.
 
-    A page that no rule decides is blocked if its host's distrust is at least
-    ``threshold`` and above its trust. Null and malformed addresses have an
+    A page that no rule decides is blocked if its host's distrust is above its
+    trust and either comes from links by at least ``threshold`` or rests on
+    rules that block over half of the host's pages. Null and malformed addresses have an
     empty host and path and are allowed. Columns already called like one of
     the six are replaced.
     """
     added = {"host", "path", "rule", "verdict", "trust", "distrust"}
     others = [c for c in pages.columns if c not in added]
     host, path = host_and_path(F.col(url))
-    judged = pages.withColumns({"_host": host, "_path": path})
-    judged = judged.withColumn("_rule", matching_rule(F.col("_host"), F.col("_path"), rules))
-    judged = judged.select(*others, F.col("_host").alias("host"), F.col("_path").alias("path"), "_rule.rule", "_rule.verdict")
-
-    def mostly(verdict: str) -> Column:
-        return (F.count_if(F.col("verdict") == verdict) * 2 > F.count(F.lit(1))).cast("double")
-
-    seeds = judged.groupBy("host").agg(mostly(ALLOW).alias("trust"), mostly(BLOCK).alias("distrust"))
-    scores = spread_trust(seeds, host_links(pages.select(host.alias("host"), html), html))
+    judged = pages.select(*others, host.alias("host"), path.alias("path"))
+    judged = judged.select("*", matching_rule(F.col("host"), F.col("path"), rules).alias("rule"))
+    judged = judged.select(*others, "host", "path", "rule.rule", "rule.verdict")
+
+    def share(verdict: str) -> Column:
+        return F.count_if(F.col("verdict") == verdict) / F.count(F.lit(1))
+
+    seeds = judged.groupBy("host").agg(share(ALLOW).alias("trust"), share(BLOCK).alias("distrust"))
+    scores = spread_trust(seeds, host_links(pages.select(host.alias("host"), html), html), damping)
+    own = F.coalesce("own", F.lit(0.0))
+    linked = F.col("distrust") - (1 - damping) * own >= threshold
+    blocked = (linked | (own > 0.5)) & (F.col("distrust") > F.col("trust")) & (F.col("host") != "")
+    scores = scores.join(seeds.select("host", F.col("distrust").alias("own")), "host", "left")
+    scores = scores.select("host", F.struct("trust", "distrust", blocked.alias("blocked")).alias("trust"))
     rows = join_measured(judged, scores, "host")
-    blocked = (F.col("distrust") >= threshold) & (F.col("distrust") > F.col("trust")) & (F.col("host") != "")
-    verdict = F.coalesce("verdict", F.when(blocked, BLOCK).otherwise(ALLOW))
-    return rows.select(*others, "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
+    verdict = F.coalesce("verdict", F.when(F.col("trust.blocked"), BLOCK).otherwise(ALLOW))
+    return rows.select(*others, "host", "path", "rule", verdict.alias("verdict"), "trust.trust", "trust.distrust")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

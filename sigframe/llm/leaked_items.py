@@ -28,6 +28,9 @@ PART = 160
 # Bytes of benchmark text that one pass over the documents looks for.
 BLOCK_BYTES = 8 << 20
 
+# Shared q-grams held at once; a stretch of text with more is searched in halves.
+MATCHES = 1 << 22
+
 _TABLE_BITS = 22
 
 
@@ -127,11 +130,18 @@ def edit_distance_in(pattern: np.ndarray, text: np.ndarray, most: int) -> tuple[
 
 
 def find_leaks(data: np.ndarray, offsets: np.ndarray, patterns: Patterns) -> list[tuple[int, int, int]]:
-    """Items in folded rows: row, item and edits of each pattern found."""
+    """Items in folded rows: row, item, and the edits within the first part of the item that was found."""
     grams = q_grams(data)
     at = np.flatnonzero(patterns.flags[grams >> np.uint64(64 - _TABLE_BITS)])
     low = np.searchsorted(patterns.grams, grams[at], "left")
     count = np.searchsorted(patterns.grams, grams[at], "right") - low
+    if count.sum() > MATCHES and len(data) > 8 * PART:
+        # The halves overlap by more than a pattern with its edits.
+        middle, best = len(data) // 2, {}
+        for a, b in ((0, middle + PART), (middle - PART, len(data))):
+            for row, item, edits in find_leaks(data[a:b], np.clip(offsets, a, b) - a, patterns):
+                best[row, item] = min(edits, best.get((row, item), edits))
+        return [(row, item, edits) for (row, item), edits in best.items()]
     hit = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
     at = np.repeat(at, count)
     pattern = patterns.pattern[hit]
@@ -193,6 +203,7 @@ def mark_leaks(
 ) -> DataFrame:
     """Add ``name``: the benchmark items each document holds, whole or (if long) a part of ``PART`` characters.
 
+    ``edits`` counts those within the part found, not in the rest of the item.
     The array is empty for clean, null and empty texts. Items equal to each
     other are each reported. All rows and columns stay; a column already
     called ``name`` is replaced. A benchmark beyond ``BLOCK_BYTES`` is searched
