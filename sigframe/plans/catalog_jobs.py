@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigframe.operators import filters, lookup, stats
+from sigframe.operators import filters, identities, lookup, stats
 from sigframe.plans import data
 from sigframe.session import run_folder
 from sigframe.sources.sinks import write_table
@@ -264,3 +264,22 @@ CLINICAL_PHASE_COUNTS_SQL = """
 SELECT CASE WHEN clinical_phase IN ('', 'NA') THEN NULL ELSE clinical_phase END AS clinical_phase, count(*) AS n_rows
 FROM drug_info GROUP BY 1
 """
+
+
+def compound_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every compound id the smallest id of the same compound, and the signatures of all its ids."""
+    return identities.compound_identities(data.pert_info(spark, data_dir), data.signature_info(spark, data_dir))
+
+
+COMPOUND_IDENTITIES_SQL = r"""
+WITH RECURSIVE p AS (SELECT *, lower(regexp_replace(pert_iname, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS name
+                     FROM pert_info WHERE pert_type = 'trt_cp'),
+marks AS (SELECT pert_id, 'n' || name AS mark FROM p WHERE name NOT IN ('', '-666')
+          UNION SELECT pert_id, 's' || canonical_smiles FROM p
+          WHERE regexp_matches(canonical_smiles, '[^\s\p{Z}]') AND canonical_smiles <> '-666'),
+links AS (SELECT DISTINCT a.pert_id AS a, b.pert_id AS b FROM marks a JOIN marks b USING (mark)),
+reached AS (SELECT pert_id AS a, pert_id AS b FROM p UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b),
+n AS (SELECT pert_id, count(*) AS n FROM sig_info GROUP BY pert_id)
+SELECT a AS pert_id, min(b) AS compound_id, count(*) AS n_ids, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_signatures
+FROM reached LEFT JOIN n ON n.pert_id = b GROUP BY a
+"""

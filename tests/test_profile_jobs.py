@@ -11,6 +11,7 @@ import pytest
 from compare import diff, duck, rows_of_spark, rows_of_sql
 from sigframe.operators import releases, similarity
 from sigframe.operators.replicates import mean_correlation
+from sigframe.operators.treatment_effects import two_sided_p
 from sigframe.plans import assembly_jobs as aj
 from sigframe.plans import profile_jobs as pj
 
@@ -219,3 +220,48 @@ def test_current_release_wins_in_any_order(spark):
         assert [(r.sig_id, r.cell_id, r.pert_dose, r.pert_dose_unit, r.release) for r in rows] == [
             ("s1", "A", None, "-666", "sig_info"), ("s2", "C", -666.0, "-666", "sig_info_v1")
         ]
+
+
+def test_students_t():
+    # The density summed over a fine grid.
+    x = np.linspace(0, 1, 200_001)
+    for freedom in (1.0, 2.5, 7.0, 60.0):
+        for t in (0.0, 0.3, 1.1, 2.7, 9.0):
+            angle = np.arctan(t / math.sqrt(freedom)) * x
+            scale = 2 * math.exp(math.lgamma(freedom / 2 + 0.5) - math.lgamma(freedom / 2)) / math.sqrt(math.pi)
+            inside = scale * np.trapezoid(np.cos(angle) ** (freedom - 1), angle)
+            assert two_sided_p([t], [freedom])[0] == pytest.approx(1 - inside, abs=1e-8)
+
+
+def test_differential_expression(spark, data_dir):
+    con = duck(data_dir)
+    treated, controls = {}, {}
+
+    def key(*values):
+        return tuple("NaN" if isinstance(v, float) and v != v else v for v in values)
+
+    rows = con.execute(f"SELECT pert_id, cell_id, pert_dose, pert_time, profile FROM ({aj.BUILD_SIGNATURES_LEVEL3_SQL})").fetchall()
+    for *k, profile in rows:
+        treated.setdefault(key(*k), []).append(profile)
+    genes = con.execute("SELECT gene_id, gene_idx FROM gene_info WHERE is_lm = '1' ORDER BY gene_idx").fetchall()
+    rows = con.execute("SELECT cell_id, pert_time, profile FROM inst_info JOIN expression_l3 ON sample_id = inst_id WHERE pert_type = 'ctl_vehicle'")
+    for cell, time, profile in rows.fetchall():
+        controls.setdefault(key(cell, time), []).append([profile[i] if i < len(profile) else None for _, i in genes])
+    expected = {}
+    for k, profiles in treated.items():
+        found = {}
+        for at, (gene, _) in enumerate(genes):
+            a, b = ([float(p[at]) for p in ps if p[at] is not None and p[at] == p[at]] for ps in (profiles, controls.get((k[1], k[3]), [])))
+            if min(len(a), len(b)) >= 2 and (min(a) < max(a) or min(b) < max(b)):
+                u, v = np.var(a, ddof=1) / len(a), np.var(b, ddof=1) / len(b)
+                difference = np.mean(a) - np.mean(b)
+                p = two_sided_p([difference / math.sqrt(u + v)], [(u + v) ** 2 / (u * u / (len(a) - 1) + v * v / (len(b) - 1))])[0]
+                found[gene] = (len(a), len(b), difference, p)
+        ps = np.array([x[3] for x in found.values()])
+        rates = np.array([p * len(ps) / (ps <= p * (1 + 1e-12)).sum() for p in ps])
+        for gene, x in found.items():
+            expected[(*k, gene)] = (*x, min(1, rates[ps >= x[3] * (1 - 1e-12)].min()))
+    got = {(*key(*r[:4]), r[4]): tuple(r[5:]) for r in pj.differential_expression(spark, data_dir).collect()}
+    assert expected and got.keys() == expected.keys()
+    for k, values in expected.items():
+        assert got[k] == pytest.approx(values, abs=1e-6), k

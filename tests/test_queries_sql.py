@@ -46,6 +46,7 @@ PAIRS = {
     "touchstone_by_pert_id": (cj.touchstone_by_pert_id, cj.TOUCHSTONE_BY_PERT_ID_SQL),
     "touchstone_by_pert_name": (cj.touchstone_by_pert_name, cj.TOUCHSTONE_BY_PERT_NAME_SQL),
     "pert_id_name_map": (cj.pert_id_name_map, cj.PERT_ID_NAME_MAP_SQL),
+    "compound_identities": (cj.compound_identities, cj.COMPOUND_IDENTITIES_SQL),
     "current_pert_catalog": (cj.current_pert_catalog, cj.CURRENT_PERT_CATALOG_SQL),
     "filter_pert_type": (cj.filter_pert_type, cj.FILTER_PERT_TYPE_SQL),
     "filter_dose_unit_level3": (cj.filter_dose_unit_level3, cj.FILTER_DOSE_UNIT_LEVEL3_SQL),
