@@ -23,6 +23,7 @@ from sigframe.session import table_path
 # Comments and declarations, elements whose content is no markup, and single tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<(?:svg|math)\b[^>]*+(?<=/)>"
     r"|<(script|style|noscript|template|svg|math|iframe|object|textarea|select|title|canvas|audio|video)\b"
     r"[^>]*+>.*?(?:</\1[^>]*+>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+)>?"
