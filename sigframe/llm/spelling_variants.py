@@ -68,7 +68,9 @@ def near_words(words: DataFrame) -> DataFrame:
     ).select("other", "other_n", "size", "g.gram", "g.place")
     once = (F.length("other") > F.col("size")) | (F.col("word") < F.col("other"))
     same = [short[c] == long[c] for c in ("size", "gram", "place")]
-    pairs = short.withColumnRenamed("size", "_size").join(
+    # Spark guesses the size of the grams from the far smaller word table: without the hint it may collect them all to
+    # broadcast them.
+    pairs = short.withColumnRenamed("size", "_size").hint("merge").join(
         long, (F.col("_size") == long["size"]) & same[1] & same[2] & once & (F.levenshtein("word", "other", 1) == 1)
     )
     pairs = pairs.select("word", "n", "other", "other_n").distinct()

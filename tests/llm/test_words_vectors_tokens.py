@@ -60,6 +60,17 @@ def test_spelling_variants(spark, length, least, ratio):
     assert any(r.form and r.root != r.form for r in rows)
 
 
+def test_grams_of_a_small_word_table_are_not_broadcast(spark, scratch):
+    path = os.path.join(scratch, "words")
+    spark.createDataFrame([("colour", 9), ("color", 3), ("colours", 1)], "word string, n long").write.parquet(path)
+    near = spelling_variants.near_words(spark.read.parquet(path))
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {(r.word, r.other) for r in near.collect()} == {
+        ("colour", "color"), ("color", "colour"), ("colour", "colours"), ("colours", "colour")
+    }
+
+
 def test_no_words(spark):
     docs = spark.createDataFrame([(None,), ("",)], "text string")
     assert spelling_variants.spelling_variants(docs).collect() == []
