@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigframe.functions.profiles import take_positions
-from sigframe.operators.consensus import consensus_profiles, replicate_ids
+from sigframe.operators.consensus import replicate_ids, replicate_means
 
 # Makes the median deviation of normally distributed values their standard deviation.
 DEVIATION_SCALE = 1.4826
 
+# Profile values that one task sorts, well below 100 MB.
+TASK_VALUES = 1 << 18
+
 
 def _middle(value: str, place: str) -> Column:
     """Mean of the middle one or two of ``_n`` values whose places run from 1."""
@@ -22,20 +25,23 @@ def _middle(value: str, place: str) -> Column:
     return F.avg(F.when(middle, F.col(value)))
 
 
-def plate_medians(samples: DataFrame, plate: str = "rna_plate", profile: str = "profile") -> DataFrame:
+def plate_medians(samples: DataFrame, length: int, plate: str = "rna_plate", profile: str = "profile") -> DataFrame:
     """``(plate, stats)``: for each position the exact median ``m`` and the median ``d`` of ``|value - m|``.
 
-    ``samples`` has profiles of one length; null and NaN values count nowhere,
-    and a position without values has null medians. Values are sorted per plate
-    and position, so a large plate is spread over many tasks and none is held
-    in memory.
+    ``samples`` has profiles of ``length`` values; null and NaN values count
+    nowhere, and a position without values has null medians. Values are sorted
+    per plate and position, so a large plate is spread over many tasks and none
+    is held in memory. The samples are counted first, for the number of tasks:
+    shuffled values take little room but sorted ones many times that, so tasks
+    of a given shuffle size would need too much memory.
     """
     values = samples.select(plate, F.posexplode(profile).alias("_at", "_v"))
     values = values.withColumn("_v", F.nanvl(F.col("_v").cast("double"), F.lit(None)))
+    values = values.repartition(samples.count() * length // TASK_VALUES + 1, plate, "_at")
     group = Window.partitionBy(plate, "_at")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = values.withColumn("_n", F.count("_v").over(whole))
-    ranked = ranked.withColumn("_place", F.row_number().over(group.orderBy(F.asc_nulls_last("_v"))))
+    ranked = values.withColumn("_place", F.row_number().over(group.orderBy(F.asc_nulls_last("_v"))))
+    ranked = ranked.withColumn("_n", F.count("_v").over(whole))
     ranked = ranked.withColumn("_m", _middle("_v", "_place").over(whole)).withColumn("_off", F.abs(F.col("_v") - F.col("_m")))
     ranked = ranked.withColumn("_place", F.row_number().over(group.orderBy(F.asc_nulls_last("_off"))))
     medians = ranked.groupBy(plate, "_at").agg(F.first("_m").alias("m"), _middle("_off", "_place").alias("d"))
@@ -43,8 +49,8 @@ def plate_medians(samples: DataFrame, plate: str = "rna_plate", profile: str = "
     return medians.groupBy(plate).agg(F.array_sort(F.collect_list(F.struct("_at", "m", "d"))).alias("stats"))
 
 
-def score_samples(samples: DataFrame, plate: str = "rna_plate", profile: str = "profile") -> DataFrame:
-    """``samples`` with each profile value as its distance from the plate's median, in median deviations.
+def score_samples(samples: DataFrame, length: int, plate: str = "rna_plate", profile: str = "profile") -> DataFrame:
+    """``samples`` with each of the ``length`` profile values as its distance from the plate's median, in median deviations.
 
     Null where the value is missing or the plate's values hardly differ.
     """
@@ -53,7 +59,7 @@ def score_samples(samples: DataFrame, plate: str = "rna_plate", profile: str = "
         known = value.isNotNull() & ~F.isnan(value) & (stats["d"] > 0)
         return F.when(known, (value.cast("double") - stats["m"]) / (stats["d"] * DEVIATION_SCALE))
 
-    stats = plate_medians(samples, plate, profile).withColumnRenamed(plate, "_plate")
+    stats = plate_medians(samples, length, plate, profile).withColumnRenamed(plate, "_plate")
     scored = samples.join(stats, F.col(plate).eqNullSafe(F.col("_plate")))
     return scored.withColumn(profile, F.zip_with(profile, "stats", score)).drop("_plate", "stats")
 
@@ -67,8 +73,9 @@ def signatures_from_samples(sigs: DataFrame, samples: DataFrame, matrix: DataFra
     """
     sliced = matrix.select("sample_id", take_positions("profile", positions).alias("profile"))
     plates = samples.select(F.col("inst_id").alias("sample_id"), "rna_plate")
-    scored = score_samples(plates.join(sliced, "sample_id"))
-    means = consensus_profiles(sigs, scored.select("sample_id", "profile"), list(range(len(positions))))
+    scored = score_samples(plates.join(sliced, "sample_id"), len(positions))
+    scored = scored.select(F.col("sample_id").alias("replicate_id"), F.col("profile").alias("_p"))
+    means = replicate_means(sigs, scored, len(positions))
     return means.withColumn("profile", F.transform("profile", lambda v: F.round(v, 6)))
 
 

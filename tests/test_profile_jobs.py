@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from compare import diff, duck, rows_of_spark, rows_of_sql
-from sigframe.operators import releases, similarity
+from sigframe.operators import releases, replicates, similarity
 from sigframe.operators.replicates import mean_correlation
 from sigframe.operators.treatment_effects import two_sided_p
 from sigframe.plans import assembly_jobs as aj
@@ -91,6 +91,20 @@ def test_signature_quality(spark, data_dir):
         assert got[sig] == pytest.approx(want, abs=1e-9), sig
 
 
+def test_plate_medians_take_more_tasks_for_more_values(spark, monkeypatch):
+    monkeypatch.setattr(replicates, "TASK_VALUES", 20)
+    rng = np.random.default_rng(5)
+    values = {plate: rng.normal(size=(n, 4)) for plate, n in (("a", 30), ("b", 7), (None, 2), ("c", 1))}
+    rows = [(plate, row.tolist()) for plate, found in values.items() for row in found]
+    medians = replicates.plate_medians(spark.createDataFrame(rows, "rna_plate string, profile array<double>"), 4)
+    assert ", 9), REPARTITION_BY_NUM" in medians._jdf.queryExecution().executedPlan().toString()
+    found = {r.rna_plate: [(s.m, s.d) for s in r.stats] for r in medians.collect()}
+    assert found.keys() == values.keys()
+    for plate, x in values.items():
+        m = np.median(x, axis=0)
+        assert np.allclose(found[plate], np.stack([m, np.median(abs(x - m), axis=0)], axis=1))
+
+
 def test_correlation_of_few_values():
     assert mean_correlation([np.array([1.0, 2.0])]) is None
     assert mean_correlation([np.array([0.1, 0.1, 0.1]), np.array([1.0, 2.0, 3.0])]) is None
