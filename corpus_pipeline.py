@@ -16,6 +16,7 @@ from sigframe.llm.leaked_items import mark_leaks
 from sigframe.llm.secret_scan import redact_secrets
 from sigframe.llm.segmentations import sample_segmentations
 from sigframe.llm.shingle_join import shingle_components
+from sigframe.llm.shingles import split_by_keys
 from sigframe.session import run_folder, table_path
 
 
@@ -40,12 +41,15 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     groups = shingle_components(marked, key=name, words=5, percent=80).select(name, "component_id").distinct()
     ids = marked.groupBy(name).agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
     order = F.struct(F.isnull("doc_id"), "doc_id", name)
-    first = groups.join(ids, name).groupBy("component_id").agg(F.min_by(F.struct(name, "copies"), order).alias("first"))
+    placed = stored(groups.join(ids, name))
+    first = placed.groupBy("component_id").agg(F.min_by(F.struct(name, "copies"), order).alias("first"))
     kept = stored(first.select("first.*"))
-    # Only rows that occur again have to be brought together.
-    once = marked.join(kept.where("copies = 1"), name, "left_semi")
-    again = marked.join(kept.where("copies > 1"), name, "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.union(again).select(docs.columns)
+    # Only rows that occur again have to be brought together; the other texts are not shuffled.
+    single = kept.where("copies = 1")
+    sure, rest = split_by_keys(marked, name, kept, stored(placed.join(single, name, "left_anti").select(name)))
+    once = rest.join(single, name, "left_semi")
+    again = rest.join(kept.where("copies > 1"), name, "left_semi").dropDuplicates(["doc_id", "text"])
+    return sure.unionByName(once).unionByName(again).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sigframe.llm.components import connected_components
 from sigframe.llm.joins import join_measured, short_batches, stored
-from sigframe.llm.shingles import KeyFilter, set_hash, shingle_sets
+from sigframe.llm.shingles import KeyFilter, filter_bits, set_hash, shingle_sets
 from sigframe.llm.word_hashes import mix
 from sigframe.session import shared_dir, table_path
 
@@ -253,7 +253,7 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     counts = docs.mapInArrow(all_keys, "key long, n long").repartition("key")
     shared = counts.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
     shared = stored(shared)
-    wanted = KeyFilter(shared, "key")
+    wanted = KeyFilter(shared, "key", filter_bits(shared.count()))
 
     def enough_shared(sets):
         for s in sets:

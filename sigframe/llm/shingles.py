@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 from sigframe.llm.word_hashes import hash_runs, hash_words, mix, text_slices
 
-# Bits of a key filter: 8 MB, whatever the size of the input.
+# Bits of a key filter: 8 MB unless the caller has counted more keys than these can tell apart, and 64 MB at most.
 FILTER_BITS = 1 << 26
+MOST_FILTER_BITS = 1 << 29
+
+
+def filter_bits(keys: int) -> int:
+    """Bits of a filter for so many keys: at least four a key, within the bounds."""
+    return min(max(1 << (4 * keys - 1).bit_length(), FILTER_BITS), MOST_FILTER_BITS)
 
 
 class KeyFilter:
@@ -38,6 +44,28 @@ class KeyFilter:
         return (self.bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
+def split_by_keys(rows: DataFrame, key: str, wanted: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(sure, rest)``: rows whose key only ``wanted`` has, and those for which a join has to tell.
+
+    Each key of ``rows``, a 64-bit number, is in ``wanted``, in ``others`` or in
+    both. Filters of both tables go to the rows, so wide rows stay where they
+    are; ``rest`` has those with a key in both tables and a few by chance. Rows
+    in neither result have no key of ``wanted``.
+    """
+    of_wanted, of_others = (KeyFilter(t, key, filter_bits(t.count())) for t in (wanted, others))
+
+    @F.arrow_udf("boolean")
+    def sure(keys: pa.Array) -> pa.Array:
+        return pa.array(~of_others.holds(keys.to_numpy(zero_copy_only=False)))
+
+    @F.arrow_udf("boolean")
+    def unsure(keys: pa.Array) -> pa.Array:
+        keys = keys.to_numpy(zero_copy_only=False)
+        return pa.array(of_others.holds(keys) & of_wanted.holds(keys))
+
+    return rows.where(sure(key)), rows.where(unsure(key))
+
+
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, A-Z taken as a-z.
 
